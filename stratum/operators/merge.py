@@ -318,9 +318,11 @@ def sync_history(target: DataFrame, source: DataFrame, keys: list[str], flag: st
     is, even when other columns differ. Nothing is deleted; a NULL flag is no
     change. The target must already have every source column (see
     :func:`stratum.operators.transforms.evolve_schema`). Several source rows for
-    one key are rejected.
+    one target row are rejected (with an empty target every source row is
+    inserted, repeated keys included).
     """
-    _check_unique(source, keys, "source")
+    matched = source.join(target.select(*keys).distinct(), on=keys, how="left_semi")
+    _check_unique(matched, keys, "source rows matching one target row")
     s_cols = [c for c in source.columns if c not in keys]
     t_cols = [c for c in target.columns if c not in keys]
     s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in s_cols]).withColumn("_src", F.lit(True))
