@@ -346,14 +346,20 @@ def sync_history(target: DataFrame, source: DataFrame, keys: list[str], flag: st
     return MergeResult(out, source.limit(0), obs, classified)
 
 
+def _right_keys(df: DataFrame, keys: list[str], prefix: str = "_r_") -> DataFrame:
+    """The key columns of ``df`` under new names, so joins never confuse the two sides."""
+    return df.select(*[F.col(k).alias(prefix + k) for k in keys])
+
+
 def insert_missing(target: DataFrame, staging: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows unchanged plus every staging row whose key matches no target key.
 
     A NULL key part never matches, so such rows are inserted; all rows of a new
     key are inserted, repeats included. Nothing is updated or deleted.
     """
-    cond = [staging[k] == target[k] for k in keys]
-    new = staging.join(target.select(*keys), on=cond, how="left_anti")
+    t = _right_keys(target, keys)
+    cond = [staging[k] == t["_r_" + k] for k in keys]
+    new = staging.join(t, on=cond, how="left_anti")
     return target.unionByName(new.select(*target.columns))
 
 
@@ -367,17 +373,22 @@ def upsert_dimension(target: DataFrame, staging: DataFrame, key: str, start_col:
     inserted. A known key with a new start is neither applied nor inserted.
     """
     match_keys = [key, start_col]
-    s = staging.select(*match_keys, *[F.col(c).alias(f"_s_{c}") for c in update_cols])
-    cond = [target[k] == s[k] for k in match_keys] + [target[flag] != s[f"_s_{flag}"]]
-    matched = target.join(s, on=cond, how="left")
-    dup = matched.groupBy(*[target[k] for k in match_keys]).count().filter(F.col("count") > 1).limit(1).collect()
+    s = staging.select(*[F.col(k).alias(f"_k_{k}") for k in match_keys],
+                       *[F.col(c).alias(f"_s_{c}") for c in update_cols],
+                       *([] if flag in update_cols else [F.col(flag).alias(f"_s_{flag}")]))
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns])
+    cond = [t[f"_t_{k}"] == s[f"_k_{k}"] for k in match_keys] + [t[f"_t_{flag}"] != s[f"_s_{flag}"]]
+    matched = t.join(s, on=cond, how="left")
+    dup = matched.filter(F.col(f"_k_{key}").isNotNull()).groupBy(*[f"_t_{k}" for k in match_keys]) \
+        .count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
         raise MergeConflictError(f"several staging rows for target row {dup[0].asDict()}")
-    hit = F.col(f"_s_{flag}").isNotNull()
+    hit = F.col(f"_k_{key}").isNotNull()
     updated = matched.select(*[
-        F.when(hit, F.col(f"_s_{c}")).otherwise(target[c]).alias(c) if c in update_cols else target[c]
+        (F.when(hit, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")) if c in update_cols else F.col(f"_t_{c}")).alias(c)
         for c in target.columns])
-    inserts = staging.join(target.select(key), on=key, how="left_anti")
+    known = _right_keys(target, [key])
+    inserts = staging.join(known, staging[key] == known["_r_" + key], how="left_anti")
     return updated.unionByName(inserts.select(*target.columns))
 
 
@@ -401,3 +412,16 @@ def snapshot_from_batches(landed: DataFrame, keys: list[str], values: list[str],
     w = Window.partitionBy(*keys).orderBy(F.col(batch_col).desc())
     latest = cleaned.rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return latest.select(*keys, *values)
+
+
+def upsert_subtype_dimension(target: DataFrame, codes: DataFrame, predicate: Column,
+                             mapping: dict[str, str], key: str, start_col: str,
+                             update_cols: tuple[str, ...], flag: str = CURRENT) -> DataFrame:
+    """Upserts a dimension from one subtype of a shared code table.
+
+    The code rows matching ``predicate`` are projected through ``mapping``
+    (dimension column -> code-table column), then applied with
+    :func:`upsert_dimension`: changed flags close versions, new codes are added.
+    """
+    staging = codes.filter(predicate).select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
+    return upsert_dimension(target, staging.select(*target.columns), key, start_col, update_cols, flag)

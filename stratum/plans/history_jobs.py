@@ -174,3 +174,56 @@ def load_invoices_curated(spark: SparkSession, invoices: DataFrame, calendar: Da
 def curated_invoice_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return load_invoices_curated(spark, _invoices(spark, root), read_named(spark, root, "calendar_days"),
                                  out or run_dir(spark, "curated_invoices"))
+
+
+def _replay_sql(keys: list[str], values: list[str], stamp: str = STAMP) -> str:
+    """DuckDB text classifying every clean (key, batch) row against the key's previous batch."""
+    k = ", ".join(keys)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    lags = ", ".join(f"lag({v}) OVER w AS _p_{v}" for v in values)
+    differs = " OR ".join(f"_p_{v} IS DISTINCT FROM {v}" for v in values)
+    return f"""
+WITH keyed AS (SELECT DISTINCT {k}, {', '.join(values)}, {stamp} FROM invoice_lines WHERE {not_null}),
+clean AS (
+  SELECT * EXCLUDE (_n) FROM (SELECT *, count(*) OVER (PARTITION BY {k}, {stamp}) AS _n FROM keyed) WHERE _n = 1
+),
+flagged AS (
+  SELECT *, lag({stamp}) OVER w IS NULL AS _first, {lags}
+  FROM clean WINDOW w AS (PARTITION BY {k} ORDER BY {stamp})
+),
+classified AS (SELECT *, _first OR {differs} AS _changed FROM flagged)"""
+
+
+# Reference SQL (DuckDB) for the keyed raw table after every landed batch.
+RAW_KEYED_MERGE_SQL = _replay_sql(INVOICE_KEYS, INVOICE_VALUES) + f"""
+SELECT {', '.join(INVOICE_KEYS + INVOICE_VALUES)}, {STAMP} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(INVOICE_KEYS)} ORDER BY {STAMP} DESC) AS _rn
+  FROM classified WHERE _changed
+) WHERE _rn = 1
+"""
+
+# Reference SQL (DuckDB) for the per-batch change counts of the history replay.
+MERGE_CHANGE_COUNTS_SQL = _replay_sql(INVOICE_KEYS, INVOICE_VALUES) + f""",
+counted AS (
+  SELECT {STAMP} AS batch_ts, sum(CASE WHEN _first THEN 1 ELSE 0 END) AS n,
+         sum(CASE WHEN _changed AND NOT _first THEN 1 ELSE 0 END) AS u,
+         sum(CASE WHEN NOT _changed THEN 1 ELSE 0 END) AS c
+  FROM classified GROUP BY 1
+),
+quarantined AS (
+  SELECT l.{STAMP} AS batch_ts, count(*) AS q FROM invoice_lines l
+  WHERE {' OR '.join(f'l.{c} IS NULL' for c in INVOICE_KEYS)}
+     OR ({' AND '.join(f'l.{c} IS NOT NULL' for c in INVOICE_KEYS)} AND (
+        SELECT count(DISTINCT ({', '.join(INVOICE_VALUES)})) FROM invoice_lines x
+        WHERE {' AND '.join(f'x.{c} = l.{c}' for c in INVOICE_KEYS + [STAMP])}) > 1)
+  GROUP BY 1
+),
+batches AS (SELECT DISTINCT {STAMP} AS batch_ts FROM invoice_lines)
+SELECT b.batch_ts, coalesce(n, 0)::INTEGER AS new_records, coalesce(u, 0)::INTEGER AS updated_records,
+       coalesce(c, 0)::INTEGER AS unchanged_records, 0 AS expired_records,
+       coalesce(q, 0)::INTEGER AS quarantined_records
+FROM batches b LEFT JOIN counted USING (batch_ts) LEFT JOIN quarantined USING (batch_ts)
+"""
+
+# Reference SQL (DuckDB) for the newest batch of the landing table.
+INVOICE_BATCH_SLICE_SQL = f"SELECT * FROM invoice_lines WHERE {STAMP} = (SELECT max({STAMP}) FROM invoice_lines)"
