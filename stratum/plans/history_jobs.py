@@ -142,14 +142,22 @@ def invoice_batch_slice(spark: SparkSession, root: str, load_type: str = "Increm
     return incremental_slice(inv, load_type, newest, since)
 
 
-def load_invoices_curated(spark: SparkSession, invoices: DataFrame, calendar: DataFrame, out: str) -> DataFrame:
-    """Raw-to-curated invoice load, batch by batch: slice, re-key dates, merge into history.
+def load_invoices_curated(spark: SparkSession, invoices: DataFrame, calendar: DataFrame, out: str,
+                          per_batch: bool = False) -> DataFrame:
+    """Raw-to-curated invoice load: slice each batch, re-key its dates, merge it into history.
 
     Each batch is the incremental slice of its stamp; its date keys are replaced
     by ``yyyyMMdd`` keys (lines with unknown keys are dropped); the result is
-    merged into type-2 history keyed on the new date key. History and the
-    curated log are written per batch; quarantined rows are kept aside.
+    merged into type-2 history keyed on the new date key. Quarantined rows are
+    kept aside and the curated log gets one entry per batch.
+
+    By default all landed batches are applied in one pass: one shuffle on the
+    key, the history stored partitioned by the batch that opened each version,
+    and the per-batch log entries written once. ``per_batch=True`` runs the
+    operational loop instead: merge, write and log each batch in turn.
     """
+    if not per_batch:
+        return _load_invoices_one_pass(spark, invoices, calendar, out)
     hist_path = f"{out}/history"
     log_path = f"{out}/curated_log"
     ensure_table(spark, log_path, LOG_SCHEMA)
@@ -171,6 +179,24 @@ def load_invoices_curated(spark: SparkSession, invoices: DataFrame, calendar: Da
     return stored.filter(~F.col("IS_CURRENT") | (F.col("_step") == last)).select(*cols)
 
 
+def _load_invoices_one_pass(spark: SparkSession, invoices: DataFrame, calendar: DataFrame, out: str) -> DataFrame:
+    rekeyed = rekey_invoice_dates(invoices, calendar)
+    history = M.history_from_batches(rekeyed, INVOICE_KEYS, INVOICE_VALUES)
+    cols = history.columns
+    batch_part = F.date_format(F.col("EFFECTIVE_START_DATE"), "yyyyMMddHH").alias("_batch")
+    write_overwrite(history.select("*", batch_part), f"{out}/history", partition_by=["_batch"])
+    write_overwrite(M.clean_batch(rekeyed, INVOICE_KEYS, INVOICE_VALUES, STAMP).quarantined, f"{out}/quarantine")
+    counts = M.counts_from_batches(rekeyed, INVOICE_KEYS, INVOICE_VALUES)
+    entries = counts.select(
+        F.lit("SQL").alias("source"), F.lit("edw_core").alias("schema"), F.lit("invoice_lines").alias("table"),
+        F.col("batch_ts").alias("last_loaded_ts"), F.lit(True).alias("is_successful_flag"),
+        "expired_records", "new_records", "updated_records", "unchanged_records")
+    write_overwrite(as_log_entries(entries), f"{out}/curated_log")
+    stored = spark.read.parquet(f"{out}/history")
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in history.schema.fields
+                           if f.name in cols])
+
+
 def curated_invoice_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return load_invoices_curated(spark, _invoices(spark, root), read_named(spark, root, "calendar_days"),
                                  out or run_dir(spark, "curated_invoices"))

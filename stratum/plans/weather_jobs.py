@@ -72,6 +72,13 @@ WHERE watermark IS NOT NULL AND window_start + INTERVAL 5 MINUTE <= watermark
 """
 
 
+# Reference SQL (DuckDB) for the consumed topic: every stored message under the default topic.
+BROKER_TOPIC_CONSUME_SQL = """
+SELECT 'weather' AS topic, partition, sequence_number AS "offset", enqueued_time AS "timestamp", body AS value
+FROM weather_messages
+"""
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_named(spark, root, MESSAGES)
 
@@ -132,3 +139,28 @@ def batch_stamps(spark: SparkSession, root: str, zone: str = "America/Chicago")
 
     times = messages(spark, root).select("enqueued_time").distinct()
     return times.select("enqueued_time", batch_timestamp("enqueued_time", zone).alias("batch_ts"))
+
+
+def broker_topic_consume(spark: SparkSession, root: str, topics: tuple[str, ...] = ("weather",),
+                         out: str | None = None) -> DataFrame:
+    """Consumes the stored topic log of every subscribed topic from the earliest offset."""
+    from stratum.streaming import broker
+
+    out = out or run_dir(spark, "broker_consume")
+    stream = None
+    for topic in topics:
+        part = broker.read_topic_log(spark, table_path(root, MESSAGES), topic)
+        stream = part if stream is None else stream.unionByName(part)
+    broker.run_consumer(stream, f"{out}/messages", f"{out}/_checkpoints/consumer")
+    return spark.read.parquet(f"{out}/messages").select(*broker.MESSAGE_COLUMNS)
+
+
+def broker_topic_publish(spark: SparkSession, root: str, topic: str = "weather-readings",
+                         out: str | None = None) -> DataFrame:
+    """Publishes every silver reading as an unkeyed JSON text message; returns what the topic holds."""
+    from stratum.streaming import broker
+
+    out = out or run_dir(spark, "broker_publish")
+    messages = broker.to_text_messages(silver_batch(spark, root))
+    broker.write_topic(messages, topic, fmt="parquet", path=f"{out}/topics")
+    return spark.read.parquet(f"{out}/topics/{topic}").select("key", "value")

@@ -170,12 +170,13 @@ def repartition_table(
     Returns the location that now holds the table in the wanted layout: ``src``
     when nothing had to change, otherwise ``dst``. The source is never touched,
     so a failed rewrite loses no data. The rows are clustered on the wanted
-    columns first, so each task writes few partition folders.
+    columns first (a rebalance, which adaptive execution splits where one value
+    holds too many rows), so each task writes few partition folders.
     """
     if stored_partition_columns(spark, src) == list(wanted):
         return src
     df = read_table(spark, src, fmt)
-    write_overwrite(df.repartition(*wanted), dst, partition_by=list(wanted), fmt=fmt)
+    write_overwrite(df.hint("rebalance", *wanted), dst, partition_by=list(wanted), fmt=fmt)
     return dst
 
 
