@@ -80,7 +80,13 @@ def batch_timestamp(ts: Column | str, zone: str = "America/Chicago") -> Column:
     """Load batch stamp: wall-clock time of an instant in ``zone``, rounded to the hour.
 
     Half past rounds up (10:29:59 gives 10:00, 10:30:00 gives 11:00). The result is a
-    ``timestamp_ntz``; in the repeated autumn hour two instants share a stamp.
+    ``timestamp_ntz``; in the repeated autumn hour two instants share a stamp. The
+    wall clock is computed from the instant in integer microseconds, so the
+    session time zone plays no part.
     """
-    wall = F.convert_timezone(None, F.lit(zone), _col(ts))
-    return F.date_trunc("hour", wall + F.expr("INTERVAL 30 MINUTES")).cast("timestamp_ntz")
+    hour_us = 3_600_000_000
+    wall_us = F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
+    hours = F.floor((wall_us + hour_us // 2) / hour_us)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hours / 24).cast("int"))
+    hour_of_day = F.pmod(hours, F.lit(24)).cast("int")
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour_of_day)
