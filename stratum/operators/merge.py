@@ -34,8 +34,8 @@ CURRENT = "IS_CURRENT"
 LOADED = "LAST_LOADED_TS"
 
 
-class MergeConflictError(ValueError):
-    """Several source rows would update the same target row."""
+# Raised inside the plan when several source rows would update one target row.
+CONFLICT_MESSAGE = "merge conflict: several source rows match one target row"
 
 
 @dataclass
@@ -118,12 +118,6 @@ def clean_batch(batch: DataFrame, keys: list[str], values: list[str], batch_col:
     return CleanBatch(clean, null_rows.unionByName(conflicts))
 
 
-def _check_unique(df: DataFrame, keys: list[str], what: str) -> None:
-    dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise MergeConflictError(f"{what}: several rows for key {dup[0].asDict()}")
-
-
 # --- keyed raw merge -----------------------------------------------------------
 
 def merge_raw(target: DataFrame, batch: DataFrame, keys: list[str], values: list[str], batch_ts,
@@ -318,14 +312,14 @@ def sync_history(target: DataFrame, source: DataFrame, keys: list[str], flag: st
     is, even when other columns differ. Nothing is deleted; a NULL flag is no
     change. The target must already have every source column (see
     :func:`stratum.operators.transforms.evolve_schema`). Several source rows for
-    one target row are rejected (with an empty target every source row is
-    inserted, repeated keys included).
+    one target row make the job fail; the check is a window on the key that
+    reuses the join's shuffle. With an empty target every source row is
+    inserted, repeated keys included.
     """
-    matched = source.join(target.select(*keys).distinct(), on=keys, how="left_semi")
-    _check_unique(matched, keys, "source rows matching one target row")
     s_cols = [c for c in source.columns if c not in keys]
     t_cols = [c for c in target.columns if c not in keys]
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in s_cols]).withColumn("_src", F.lit(True))
+    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in s_cols]).withColumn("_src", F.lit(True)) \
+        .withColumn("_src_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in t_cols]).withColumn("_tgt", F.lit(True))
     j = t.join(s, on=keys, how="full_outer")
     in_src, in_tgt = F.col("_src").isNotNull(), F.col("_tgt").isNotNull()
@@ -334,7 +328,8 @@ def sync_history(target: DataFrame, source: DataFrame, keys: list[str], flag: st
               .when(in_src & in_tgt & flag_changed, F.lit("updated"))
               .when(in_src & in_tgt, F.lit("unchanged"))
               .otherwise(F.lit("kept")))
-    classified = j.withColumn("_action", action)
+    conflict = in_src & in_tgt & (F.col("_src_rows") > 1)
+    classified = j.withColumn("_action", F.when(conflict, F.raise_error(F.lit(CONFLICT_MESSAGE))).otherwise(action))
     j, obs = _observe(classified)
     take = F.col("_action").isin("new", "updated")
     t_schema = target.schema
@@ -369,23 +364,28 @@ def upsert_dimension(target: DataFrame, staging: DataFrame, key: str, start_col:
 
     A target row with a staging row of equal key and start whose flag differs
     takes only ``update_cols`` from it; several such staging rows for one target
-    row are rejected. Staging rows whose key appears in no target row are
-    inserted. A known key with a new start is neither applied nor inserted.
+    row make the job fail (checked inside the plan, with a window on the join
+    key that reuses the join's shuffle). Staging rows whose key appears in no
+    target row are inserted. A known key with a new start is neither applied
+    nor inserted.
     """
     match_keys = [key, start_col]
+    per_start = Window.partitionBy(*match_keys)
     s = staging.select(*[F.col(k).alias(f"_k_{k}") for k in match_keys],
                        *[F.col(c).alias(f"_s_{c}") for c in update_cols],
-                       *([] if flag in update_cols else [F.col(flag).alias(f"_s_{flag}")]))
+                       *([] if flag in update_cols else [F.col(flag).alias(f"_s_{flag}")]),
+                       F.count_if(F.col(flag) == F.lit(True)).over(per_start).alias("_n_true"),
+                       F.count_if(F.col(flag) == F.lit(False)).over(per_start).alias("_n_false"))
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns])
     cond = [t[f"_t_{k}"] == s[f"_k_{k}"] for k in match_keys] + [t[f"_t_{flag}"] != s[f"_s_{flag}"]]
     matched = t.join(s, on=cond, how="left")
-    dup = matched.filter(F.col(f"_k_{key}").isNotNull()).groupBy(*[f"_t_{k}" for k in match_keys]) \
-        .count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise MergeConflictError(f"several staging rows for target row {dup[0].asDict()}")
     hit = F.col(f"_k_{key}").isNotNull()
+    competing = F.when(F.col(f"_t_{flag}"), F.col("_n_false")).otherwise(F.col("_n_true"))
+    first = target.columns[0]
+    guard = F.when(hit & (competing > 1), F.raise_error(F.lit(CONFLICT_MESSAGE)))
     updated = matched.select(*[
-        (F.when(hit, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")) if c in update_cols else F.col(f"_t_{c}")).alias(c)
+        (F.when(hit, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")) if c in update_cols else
+         F.coalesce(guard, F.col(f"_t_{c}")) if c == first else F.col(f"_t_{c}")).cast(target.schema[c].dataType).alias(c)
         for c in target.columns])
     known = _right_keys(target, [key])
     inserts = staging.join(known, staging[key] == known["_r_" + key], how="left_anti")

@@ -15,7 +15,7 @@ All four joins return the same bag of rows as a plain inner equi-join:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.hashing import salt as salt_expr
@@ -34,12 +34,13 @@ def key_skew_profile(df: DataFrame, key: str) -> DataFrame:
 def hot_keys(df: DataFrame, key: str, share_min: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Non-NULL keys holding at least ``share_min`` of all rows: ``key, rows, share``.
 
-    The total counts every row, NULL keys included. Counting is partial per task
-    before the shuffle, and the share is computed over the per-key counts only.
+    The total counts every row, NULL keys included; it is one scalar aggregate,
+    so the per-key counts (partial per task before the shuffle) are filtered
+    against a literal and never gathered into one task.
     """
+    total = df.agg(F.count(F.lit(1))).first()[0] or 0
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    shares = counts.withColumn("share", (F.col("rows") / total).cast("double"))
+    shares = counts.withColumn("share", (F.col("rows") / F.lit(max(total, 1))).cast("double"))
     return shares.filter(F.col(key).isNotNull() & (F.col("share") >= F.lit(share_min)))
 
 

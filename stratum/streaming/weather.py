@@ -95,12 +95,12 @@ def late_messages(messages: DataFrame, time_col: str = "enqueued_time", delay_se
     if order is None:
         base = messages.select("*", F.col("_metadata.file_path").alias("_file"),
                                F.col("_metadata.row_index").alias("_pos"))
+        base = base.withColumn("_chunk", F.floor(F.col("_pos") / chunk_rows))
     else:
-        base = messages.select("*", *[c.alias(f"_o{i}") for i, c in enumerate(order)])
-        base = base.withColumn("_file", F.lit("")).withColumn(
-            "_pos", F.row_number().over(Window.orderBy(*[f"_o{i}" for i in range(len(order))])))
+        # After a global sort, ids increase along the order; the upper bits name the sorted partition.
+        ranked = messages.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+        base = ranked.withColumn("_file", F.lit("")).withColumn("_chunk", F.shiftright(F.col("_pos"), 33))
     t = F.col(time_col)
-    base = base.withColumn("_chunk", F.floor(F.col("_pos") / chunk_rows))
     chunks = base.groupBy("_file", "_chunk").agg(F.max(t).alias("_chunk_max"))
     prefix_w = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select("_file", "_chunk", F.max("_chunk_max").over(prefix_w).alias("_before"))

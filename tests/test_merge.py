@@ -80,7 +80,7 @@ def test_sync_matches_by_whole_key_and_rejects_double_updates(spark):
     schema = "k int, v string, cur boolean"
     target = spark.createDataFrame([(1, "a", True)], schema)
     dup = spark.createDataFrame([(1, "b", False), (1, "c", False)], schema)
-    with pytest.raises(M.MergeConflictError):
+    with pytest.raises(Exception, match="merge conflict"):
         M.sync_history(target, dup, ["k"], flag="cur").table.collect()
     empty = target.limit(0)
     assert M.sync_history(empty, dup, ["k"], flag="cur").table.count() == 2
@@ -91,8 +91,10 @@ def test_dimension_upsert_rejects_double_updates(spark):
     d = dt.date(2026, 1, 1)
     target = spark.createDataFrame([(1, d, dt.date(9999, 12, 31), True)], schema)
     staging = spark.createDataFrame([(1, d, d, False), (1, d, dt.date(2026, 1, 2), False)], schema)
-    with pytest.raises(M.MergeConflictError):
-        M.upsert_dimension(target, staging, "k", "start", update_cols=("end", "cur"), flag="cur")
+    with pytest.raises(Exception, match="merge conflict"):
+        M.upsert_dimension(target, staging, "k", "start", update_cols=("end", "cur"), flag="cur").collect()
+    one = spark.createDataFrame([(1, d, d, False), (1, d, d, True)], schema)
+    assert M.upsert_dimension(target, one, "k", "start", update_cols=("end", "cur"), flag="cur").first().cur is False
 
 
 def test_raw_merge_keeps_unchanged_stamps(spark):
