@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.sources.tables import read_named
+from stratum.sources.tables import list_tables, read_named
 
 
 class ExtractError(RuntimeError):
@@ -29,6 +29,8 @@ def extract_source(spark: SparkSession, row: dict, root: str, as_of: dt.datetime
     sql = row.get("SourceCustomSQL")
     if sql:
         try:
+            for name in list_tables(spark, root):
+                read_named(spark, root, name).createOrReplaceTempView(name)
             df = spark.sql(sql)
         except Exception as exc:
             raise ExtractError(f"custom SQL failed: {exc}") from exc

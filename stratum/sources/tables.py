@@ -97,13 +97,23 @@ def stored_partition_columns(spark: SparkSession, ref: str) -> list[str]:
         hpath = subdirs[0].getPath()
 
 
-def _reads_from(df: DataFrame, ref: str) -> bool:
-    target = ref.rstrip("/")
-    for f in df.inputFiles():
-        name = f.split("://", 1)[-1] if "://" in f else f
-        if name.startswith(target.split("://", 1)[-1].removeprefix("file:") + "/") or f.startswith(target + "/"):
-            return True
-    return False
+def _qualified(spark: SparkSession, ref: str) -> str:
+    fs, hpath = _fs_and_path(spark, ref)
+    return str(fs.makeQualified(hpath).toString()).rstrip("/")
+
+
+def _reads_from(spark: SparkSession, df: DataFrame, ref: str) -> bool:
+    """True when any input file of the plan lies inside ``ref``."""
+    target = _qualified(spark, ref)
+    return any(_qualified(spark, f) == target or _qualified(spark, f).startswith(target + "/")
+               for f in df.inputFiles())
+
+
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables stored under ``root`` as ``<name>.parquet``."""
+    fs, hpath = _fs_and_path(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
 
 
 def write_overwrite(
@@ -118,7 +128,7 @@ def write_overwrite(
     Refuses to overwrite a location the plan itself reads, since that would
     delete the input before it is read.
     """
-    if is_path(ref) and _reads_from(df, ref):
+    if is_path(ref) and _reads_from(df.sparkSession, df, ref):
         raise ValueError(f"refusing to overwrite {ref}: the plan reads from it; write elsewhere")
     writer = df.write.mode("overwrite").format(fmt)
     if overwrite_schema:

@@ -188,6 +188,14 @@ def run_to_end(query: StreamingQuery) -> dict:
     return {"input_rows": rows, "dropped_by_watermark": dropped, "batches": len(query.recentProgress)}
 
 
+def record_metrics(spark: SparkSession, metrics: dict, path: str) -> None:
+    """Appends one row per layer: input rows, micro-batches and rows dropped as late."""
+    rows = [(layer, int(m["input_rows"]), int(m["batches"]), int(m["dropped_by_watermark"]))
+            for layer, m in metrics.items()]
+    df = spark.createDataFrame(rows, "layer string, input_rows bigint, batches int, dropped_by_watermark bigint")
+    df.write.mode("append").parquet(path)
+
+
 def ingest_bronze(messages_stream: DataFrame, dst: str, checkpoint: str) -> StreamingQuery:
     """Lands every message unchanged in the bronze table, in append mode."""
     return write_stream(messages_stream, dst, checkpoint, query_name=None)
