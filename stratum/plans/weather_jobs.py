@@ -79,6 +79,14 @@ FROM weather_messages
 """
 
 
+# Reference SQL (DuckDB) for the batch stamp of every distinct arrival instant.
+BATCH_STAMP_SQL = """
+SELECT DISTINCT enqueued_time,
+       date_trunc('hour', timezone('America/Chicago', enqueued_time) + INTERVAL 30 MINUTE) AS batch_ts
+FROM weather_messages
+"""
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_named(spark, root, MESSAGES)
 

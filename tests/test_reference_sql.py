@@ -18,6 +18,7 @@ CASES = {
     "window_averages_batch": (W.window_averages_batch, W.WINDOW_AVERAGES_BATCH_SQL),
     "medallion_run": (W.medallion_run, W.GOLD_WINDOW_AVERAGES_SQL),
     "broker_topic_consume": (W.broker_topic_consume, W.BROKER_TOPIC_CONSUME_SQL),
+    "batch_stamp": (W.batch_stamps, W.BATCH_STAMP_SQL),
     "city_key_skew_profile": (S.city_key_skew_profile, S.CITY_KEY_PROFILE_SQL),
     "hot_city_keys": (S.hot_city_keys, S.HOT_CITY_KEYS_SQL),
     "skew_join_baseline": (S.skew_join_baseline, S.CITY_JOIN_SQL),
