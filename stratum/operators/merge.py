@@ -36,6 +36,8 @@ LOADED = "LAST_LOADED_TS"
 
 # Raised inside the plan when several source rows would update one target row.
 CONFLICT_MESSAGE = "merge conflict: several source rows match one target row"
+# Raised inside the plan when a change would start at or before the version it replaces.
+ORDER_MESSAGE = "history order: a change starts at or before the current version's start"
 
 
 @dataclass
@@ -181,6 +183,12 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     ``batch_ts`` (or the row's ``start_col``) with ``open_end`` as end and close at
     the same instant, so intervals are half-open and never overlap. Closed
     versions pass through untouched. ``sid`` is a stable hash of key and start.
+
+    An incremental batch only touches current versions of its own keys: those
+    are split off with a semi join on the batch's keys (and the rest kept with
+    the matching anti join), so the full outer join covers the batch, not the
+    whole current history. A change that would open a version at or before
+    the start of the version it closes makes the job fail.
     """
     cleaned = clean_batch(batch, keys, values + ([start_col] if start_col else []))
     ts = F.lit(batch_ts).cast("timestamp_ntz")
@@ -193,11 +201,18 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     schema = history.schema
     hist_cols = [f.name for f in schema.fields]
     keep = [c for c in hist_cols if c not in keys]
+    untouched = None
+    if not full:
+        batch_keys = src.select(*keys)
+        untouched = current.join(batch_keys, on=keys, how="left_anti")
+        current = current.join(batch_keys, on=keys, how="left_semi")
     tgt = current.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in keep]).withColumn("_tgt", F.lit(True))
     j = tgt.join(src, on=keys, how="full_outer")
     in_src, in_tgt = F.col("_src").isNotNull(), F.col("_tgt").isNotNull()
     changed = _differs([F.col(f"_s_{v}") for v in values], [F.col(f"_t_{v}") for v in values])
-    action = (F.when(in_src & ~in_tgt, F.lit("new"))
+    backwards = in_src & in_tgt & changed & (src_start <= F.col(f"_t_{START}").cast("timestamp_ntz"))
+    action = (F.when(backwards, F.raise_error(F.lit(ORDER_MESSAGE)))
+              .when(in_src & ~in_tgt, F.lit("new"))
               .when(in_src & in_tgt & changed, F.lit("updated"))
               .when(in_src & in_tgt, F.lit("unchanged"))
               .when(F.lit(full), F.lit("expired"))
@@ -233,7 +248,8 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     versions = (f"CASE WHEN _action = 'new' THEN array({new_v}) "
                 f"WHEN _action = 'updated' THEN array({old_v}, {new_v}) ELSE array({old_v}) END")
     out = j.selectExpr(f"explode({versions}) AS _v").select("_v.*")
-    return MergeResult(closed.unionByName(out), cleaned.quarantined, obs, classified)
+    nxt = closed.unionByName(out) if untouched is None else closed.unionByName(untouched).unionByName(out)
+    return MergeResult(nxt, cleaned.quarantined, obs, classified)
 
 
 def empty_history(batch: DataFrame, keys: list[str], values: list[str], sid: str | None = "HISTORY_SID") -> DataFrame:

@@ -155,3 +155,23 @@ def test_snapshot_upsert_batches(spark):
     staged, quarantined = M.upsert_snapshot(target, landed.filter(F.col("LAST_LOADED_TS") == F.lit(T1)), KEYS, VALUES)
     assert {tuple(r) for r in staged.collect()} == {(1, "b"), (2, "a")}
     assert quarantined.count() == 2
+
+
+def test_change_before_current_start_fails(spark):
+    hist = M.empty_history(_batch(spark, []), KEYS, VALUES)
+    res = M.scd2_merge(hist, _batch(spark, [(1, "a")]), KEYS, VALUES, T1)
+    h1 = spark.createDataFrame(res.table.collect(), res.table.schema)
+    with pytest.raises(Exception, match="history order"):
+        M.scd2_merge(h1, _batch(spark, [(1, "b")]), KEYS, VALUES, T0).table.collect()
+    same = M.scd2_merge(h1, _batch(spark, [(1, "a")]), KEYS, VALUES, T0)
+    assert spark_rows(same.table) == spark_rows(h1)
+
+
+def test_incremental_merge_keeps_untouched_current_rows(spark):
+    hist = M.empty_history(_batch(spark, []), KEYS, VALUES)
+    res = M.scd2_merge(hist, _batch(spark, [(i, "a") for i in range(20)]), KEYS, VALUES, T0)
+    h1 = spark.createDataFrame(res.table.collect(), res.table.schema)
+    res2 = M.scd2_merge(h1, _batch(spark, [(3, "b"), (30, "c")]), KEYS, VALUES, T1)
+    rows = res2.table.collect()
+    assert len(rows) == 22 and sum(r.IS_CURRENT for r in rows) == 21
+    assert res2.counts() == {"new_records": 1, "updated_records": 1, "unchanged_records": 0, "expired_records": 0}
