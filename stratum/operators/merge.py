@@ -129,12 +129,20 @@ def merge_raw(target: DataFrame, batch: DataFrame, keys: list[str], values: list
     New keys are inserted and changed keys take the new values, both stamped
     ``batch_ts``; unchanged keys keep their stamp. Keys missing from the batch
     stay, unless ``full``, in which case they are removed and counted as expired.
+    An incremental batch joins only the table rows of its own keys.
     Counts: ``new_records, updated_records, unchanged_records, expired_records``.
     """
     cleaned = clean_batch(batch, keys, values)
     src = cleaned.rows.select(*keys, *[F.col(v).alias(f"_s_{v}") for v in values]).withColumn("_src", F.lit(True))
-    tgt = target.select(*keys, *[F.col(v).alias(f"_t_{v}") for v in values], F.col(stamp_col).alias("_t_stamp")) \
-        .withColumn("_tgt", F.lit(True))
+    untouched = None
+    if not full:
+        batch_keys = src.select(*keys)
+        untouched = target.join(batch_keys, on=keys, how="left_anti")
+        target_part = target.join(batch_keys, on=keys, how="left_semi")
+    else:
+        target_part = target
+    tgt = target_part.select(*keys, *[F.col(v).alias(f"_t_{v}") for v in values],
+                             F.col(stamp_col).alias("_t_stamp")).withColumn("_tgt", F.lit(True))
     j = tgt.join(src, on=keys, how="full_outer")
     in_src, in_tgt = F.col("_src").isNotNull(), F.col("_tgt").isNotNull()
     changed = _differs([F.col(f"_s_{v}") for v in values], [F.col(f"_t_{v}") for v in values])
@@ -151,7 +159,10 @@ def merge_raw(target: DataFrame, batch: DataFrame, keys: list[str], values: list
         *[F.when(take_src, F.col(f"_s_{v}")).otherwise(F.col(f"_t_{v}")).alias(v) for v in values],
         F.when(take_src, F.lit(batch_ts).cast("timestamp_ntz")).otherwise(F.col("_t_stamp")).alias(stamp_col),
     )
-    return MergeResult(out.select(*target.columns), cleaned.quarantined, obs, classified)
+    out = out.select(*target.columns)
+    if untouched is not None:
+        out = untouched.select(*target.columns).unionByName(out)
+    return MergeResult(out, cleaned.quarantined, obs, classified)
 
 
 def change_counts(classified: DataFrame, action_col: str = "_action") -> DataFrame:
