@@ -131,7 +131,7 @@ def medallion_run(spark: SparkSession, root: str, out: str | None = None) -> Dat
     from stratum.sources.tables import ensure_layers
 
     out = out or run_dir(spark, "weather_medallion")
-    ensure_layers(spark, ["bronze", "silver", "gold"])
+    ensure_layers(spark, ["bronze", "silver", "gold"], location=out)
     result = W.run_medallion(spark, _messages_stream(spark, root), out)
     W.record_metrics(spark, result["metrics"], f"{out}/_metrics")
     return spark.read.parquet(result["paths"]["gold"])

@@ -223,10 +223,15 @@ def copy_by_key(
     write_append(rows.select(*source.columns), dst, fmt=fmt)
 
 
-def ensure_layers(spark: SparkSession, names: list[str]) -> None:
-    """Creates each layer schema (database) if it does not exist."""
+def ensure_layers(spark: SparkSession, names: list[str], location: str | None = None) -> None:
+    """Creates each layer schema (database) if it does not exist.
+
+    With ``location`` each layer's tables live under ``<location>/<name>.db``
+    rather than under the session's default warehouse folder.
+    """
     for name in names:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+        where = f" LOCATION '{location.rstrip('/')}/{name}.db'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

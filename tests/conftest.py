@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("stratum-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))

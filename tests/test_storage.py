@@ -74,5 +74,6 @@ def test_ensure_table_and_layers(spark, scratch):
     path = os.path.join(scratch, "log")
     assert S.ensure_table(spark, path, LOG_SCHEMA) is True
     assert S.ensure_table(spark, path, LOG_SCHEMA) is False
-    S.ensure_layers(spark, ["bronze_test_layer"])
+    S.ensure_layers(spark, ["bronze_test_layer"], location=scratch)
     assert spark.catalog.databaseExists("bronze_test_layer")
+    assert os.path.isdir(os.path.join(scratch, "bronze_test_layer.db"))
