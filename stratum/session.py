@@ -52,3 +52,30 @@ def conf(spark: SparkSession, **settings: object) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (at least two per core); adaptive execution then merges small partitions
+    and splits skewed ones toward the same size. Scans split files at the same
+    size, and streaming state lives in RocksDB so it is not bound by the JVM heap.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Sets each setting on the session (stream state settings apply to new checkpoints only)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
