@@ -21,6 +21,18 @@ KEY_RANGE_FIRST = "1997-01-01"
 KEY_RANGE_LAST = "2049-12-31"
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive ``datetime`` (or text), free of any time zone.
+
+    ``F.lit(datetime)`` makes an instant read in the Python process's zone; a
+    batch stamp is a wall-clock value, so it goes through text instead.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

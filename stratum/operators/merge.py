@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.dates import wall_clock
 from stratum.functions.hashing import surrogate_key
 from stratum.functions.keys import null_safe_equal
 
@@ -157,7 +158,7 @@ def merge_raw(target: DataFrame, batch: DataFrame, keys: list[str], values: list
     out = j.filter(F.col("_action") != "expired").select(
         *keys,
         *[F.when(take_src, F.col(f"_s_{v}")).otherwise(F.col(f"_t_{v}")).alias(v) for v in values],
-        F.when(take_src, F.lit(batch_ts).cast("timestamp_ntz")).otherwise(F.col("_t_stamp")).alias(stamp_col),
+        F.when(take_src, wall_clock(batch_ts)).otherwise(F.col("_t_stamp")).alias(stamp_col),
     )
     out = out.select(*target.columns)
     if untouched is not None:
@@ -202,8 +203,7 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     the start of the version it closes makes the job fail.
     """
     cleaned = clean_batch(batch, keys, values + ([start_col] if start_col else []))
-    ts = F.lit(batch_ts).cast("timestamp_ntz")
-    open_end_col = F.lit(open_end).cast("timestamp_ntz")
+    ts = wall_clock(batch_ts)
     current = history.filter(F.col(CURRENT) == F.lit(True))
     closed = history.filter(~F.coalesce(F.col(CURRENT), F.lit(False)))
     src_start = F.col(f"_s_{start_col}").cast("timestamp_ntz") if start_col else ts
@@ -296,7 +296,7 @@ def history_from_batches(landed: DataFrame, keys: list[str], values: list[str],
     w = Window.partitionBy(*keys).orderBy(batch_col)
     start = F.col(batch_col).cast("timestamp_ntz")
     nxt = F.lead(start).over(w)
-    end = F.coalesce(nxt, F.lit(open_end).cast("timestamp_ntz"))
+    end = F.coalesce(nxt, wall_clock(open_end))
     cols = ([surrogate_key(*[F.col(k) for k in keys], start).alias(sid)] if sid else []) + \
         [F.col(c) for c in keys + values] + [
             start.alias(LOADED), start.alias(START), end.alias(END), nxt.isNull().alias(CURRENT)]

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions.dates import wall_clock
 from stratum.operators import merge as M
 from stratum.operators.audit import LOG_SCHEMA, as_log_entries, ensure_table
 from stratum.operators.control import incremental_slice
@@ -64,7 +65,7 @@ def replay_raw(spark: SparkSession, landed: DataFrame, keys: list[str], values:
     current = landed.select(*keys, *values, STAMP).limit(0)
     path = None
     for i, b in enumerate(batch_stamps(landed)):
-        result = M.merge_raw(current, landed.filter(F.col(STAMP) == F.lit(b)), keys, values, b)
+        result = M.merge_raw(current, landed.filter(F.col(STAMP) == wall_clock(b)), keys, values, b)
         path = f"{out}/raw/step={i:05d}"
         write_overwrite(result.table, path)
         _log_entry(spark, log_path, source, schema, table, b, result.counts())
@@ -89,7 +90,7 @@ def replay_history(spark: SparkSession, landed: DataFrame, keys: list[str], valu
     cols = history.columns
     last = -1
     for i, b in enumerate(batch_stamps(landed)):
-        result = M.scd2_merge(history, landed.filter(F.col(STAMP) == F.lit(b)), keys, values, b)
+        result = M.scd2_merge(history, landed.filter(F.col(STAMP) == wall_clock(b)), keys, values, b)
         write_append(result.table.withColumn("_step", F.lit(i)), hist_path, partition_by=HISTORY_PART)
         _log_entry(spark, log_path, source, schema, table, b, result.counts())
         last = i
