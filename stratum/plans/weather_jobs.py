@@ -8,7 +8,6 @@ arrival time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratum.session import run_dir
 from stratum.sources.tables import read_named, table_path
