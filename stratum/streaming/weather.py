@@ -226,3 +226,42 @@ def run_medallion(spark: SparkSession, messages: DataFrame, root: str,
     metrics[silver] = run_to_end(write_stream(silver_stream(spark, paths[bronze]), paths[silver], checkpoints[silver]))
     metrics[gold] = run_to_end(write_stream(gold_stream(spark, paths[silver]), paths[gold], checkpoints[gold]))
     return {"paths": paths, "checkpoints": checkpoints, "metrics": metrics}
+
+
+def start_medallion(spark: SparkSession, messages: DataFrame, root: str, every: str = "1 minute",
+                    layers: tuple[str, str, str] = ("bronze", "silver", "gold")) -> dict[str, StreamingQuery]:
+    """Starts bronze, silver and gold as long-running streams on a processing-time trigger.
+
+    Each layer tails the folder the previous one writes, with its own checkpoint
+    under ``root``, so any of them can be stopped and restarted independently.
+    Returns the running queries by layer.
+    """
+    paths = {name: f"{root}/{name}/weather" for name in layers}
+    checkpoints = {name: f"{root}/_checkpoints/{name}" for name in layers}
+    bronze, silver, gold = layers
+    queries = {bronze: write_stream(messages, paths[bronze], checkpoints[bronze], processing_time=every,
+                                    query_name=f"{bronze}_weather")}
+    _await_first_output(spark, queries[bronze], paths[bronze], BRONZE_SCHEMA)
+    queries[silver] = write_stream(silver_stream(spark, paths[bronze]), paths[silver], checkpoints[silver],
+                                   processing_time=every, query_name=f"{silver}_weather")
+    _await_first_output(spark, queries[silver], paths[silver], SILVER_SCHEMA)
+    queries[gold] = write_stream(gold_stream(spark, paths[silver]), paths[gold], checkpoints[gold],
+                                 processing_time=every, query_name=f"{gold}_weather")
+    return queries
+
+
+def _await_first_output(spark: SparkSession, query: StreamingQuery, path: str, schema: str) -> None:
+    """Lets a layer drain its current backlog, so the next layer tails a committed folder.
+
+    With no input at all, the folder is created empty with the layer's schema.
+    """
+    query.processAllAvailable()
+    if not path_has_schema(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def path_has_schema(spark: SparkSession, path: str) -> bool:
+    """True when a folder already exists, so a stream can tail it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
