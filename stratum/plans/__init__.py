@@ -1 +1 @@
-
+"""Fact builders, layer loads, and jobs of ``(spark, root)`` over stored tables."""

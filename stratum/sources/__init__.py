@@ -1 +1 @@
-
+"""Batch scans and sinks, safe rewrites, and source extraction."""

@@ -1 +1 @@
-
+"""Structured Streaming: the weather medallion and broker topics."""
