@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of stored tables.
 
-    spark-submit -m stratum <job> <root> [--out PATH] [--show N]
+    python -m stratum <job> <root> [--out PATH] [--show N]
+    PYTHONPATH=. spark-submit stratum/__main__.py <job> <root> [--out PATH]
 
 The job's result is written as Parquet to ``--out`` when given, otherwise
 computed into Spark's no-op sink; the row count is printed either way.
