@@ -310,23 +310,32 @@ def latest_from_batches(landed: DataFrame, keys: list[str], values: list[str], b
 
 
 def counts_from_batches(landed: DataFrame, keys: list[str], values: list[str], batch_col: str = LOADED) -> DataFrame:
-    """Per batch: new, updated, unchanged, expired (0, incremental) and quarantined counts."""
-    flagged, quarantined = _classified_batches(landed, keys, values, batch_col)
-    per_key = flagged.select(
-        F.col(batch_col).alias("batch_ts"),
-        (F.col("_first")).cast("int").alias("n"),
-        (F.col("_changed") & ~F.col("_first")).cast("int").alias("u"),
-        (~F.col("_changed")).cast("int").alias("c"),
-        F.lit(0).alias("q"),
-    )
-    q = quarantined.select(F.col(batch_col).alias("batch_ts"), F.lit(0).alias("n"), F.lit(0).alias("u"),
-                           F.lit(0).alias("c"), F.lit(1).alias("q"))
-    return per_key.unionByName(q).groupBy("batch_ts").agg(
-        F.sum("n").cast("int").alias("new_records"),
-        F.sum("u").cast("int").alias("updated_records"),
-        F.sum("c").cast("int").alias("unchanged_records"),
+    """Per batch: new, updated, unchanged, expired (0, incremental) and quarantined counts.
+
+    One shuffle on the key: input rows are counted per (key, values, batch)
+    group, so quarantined rows (NULL key parts, or several different rows of a
+    key in one batch) are counted without reading the input a second time.
+    """
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    cols = keys + [batch_col] + [v for v in values if v not in keys + [batch_col]]
+    groups = landed.select(*cols).repartition(*keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    per_batch_key = Window.partitionBy(*keys, batch_col)
+    clean = ~has_null & (F.count(F.lit(1)).over(per_batch_key) == 1)
+    groups = groups.withColumn("_clean", clean)
+    before = Window.partitionBy(*keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last(F.when(F.col("_clean"), F.struct(*[F.col(v).alias(v) for v in values])), ignorenulls=True)
+    groups = groups.withColumn("_prev", prev.over(before))
+    first = F.col("_prev").isNull()
+    changed = first | _differs([F.col(v) for v in values], [F.col("_prev")[v] for v in values])
+    is_clean = F.col("_clean")
+    return groups.groupBy(F.col(batch_col).alias("batch_ts")).agg(
+        F.count_if(is_clean & first).cast("int").alias("new_records"),
+        F.count_if(is_clean & changed & ~first).cast("int").alias("updated_records"),
+        F.count_if(is_clean & ~changed).cast("int").alias("unchanged_records"),
         F.lit(0).alias("expired_records"),
-        F.sum("q").cast("int").alias("quarantined_records"),
+        F.coalesce(F.sum(F.when(~is_clean, F.col("_rows"))), F.lit(0)).cast("int").alias("quarantined_records"),
     )
 
 
