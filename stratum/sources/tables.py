@@ -102,7 +102,7 @@ def _qualified(spark: SparkSession, ref: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
-def _reads_from(spark: SparkSession, df: DataFrame, ref: str) -> bool:
+def reads_from(spark: SparkSession, df: DataFrame, ref: str) -> bool:
     """True when any input file of the plan lies inside ``ref``."""
     target = _qualified(spark, ref)
     return any(_qualified(spark, f) == target or _qualified(spark, f).startswith(target + "/")
@@ -128,7 +128,7 @@ def write_overwrite(
     Refuses to overwrite a location the plan itself reads, since that would
     delete the input before it is read.
     """
-    if is_path(ref) and _reads_from(df.sparkSession, df, ref):
+    if is_path(ref) and reads_from(df.sparkSession, df, ref):
         raise ValueError(f"refusing to overwrite {ref}: the plan reads from it; write elsewhere")
     writer = df.write.mode("overwrite").format(fmt)
     if overwrite_schema:
