@@ -22,7 +22,7 @@ from stratum.operators.audit import LOG_SCHEMA, as_log_entries, ensure_table
 from stratum.operators.control import incremental_slice
 from stratum.plans.warehouse_jobs import INVOICE_KEYS, INVOICE_VALUES, rekey_invoice_dates
 from stratum.session import run_dir
-from stratum.sources.tables import read_named, write_append, write_overwrite
+from stratum.sources.tables import read_named, table_exists, write_append, write_overwrite
 
 STAMP = "LAST_LOADED_TS"
 HISTORY_PART = ["_step", "IS_CURRENT"]
@@ -34,6 +34,15 @@ def _stored_history(spark: SparkSession, path: str, like: DataFrame) -> DataFram
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields], "_step")
 
 
+def _current_of_step(spark: SparkSession, path: str, step: int, like: DataFrame) -> DataFrame:
+    """The current versions written by one step: a single partition folder, nothing else listed."""
+    folder = f"{path}/_step={step}/IS_CURRENT=true"
+    if not table_exists(spark, folder):
+        return like.limit(0)
+    part = spark.read.option("basePath", path).parquet(folder)
+    return part.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+
+
 def batch_stamps(landed: DataFrame, stamp_col: str = STAMP) -> list[datetime]:
     """Distinct batch stamps in ascending order (one value per batch)."""
     return [r[0] for r in landed.select(stamp_col).distinct().orderBy(stamp_col).collect()]
@@ -94,7 +103,7 @@ def replay_history(spark: SparkSession, landed: DataFrame, keys: list[str], valu
         write_append(result.table.withColumn("_step", F.lit(i)), hist_path, partition_by=HISTORY_PART)
         _log_entry(spark, log_path, source, schema, table, b, result.counts())
         last = i
-        history = _stored_history(spark, hist_path, history).filter((F.col("_step") == i) & F.col("IS_CURRENT")).select(*cols)
+        history = _current_of_step(spark, hist_path, i, history)
     write_overwrite(M.clean_batch(landed, keys, values, STAMP).quarantined, f"{out}/quarantine")
     if last < 0:
         return history
@@ -171,7 +180,7 @@ def load_invoices_curated(spark: SparkSession, invoices: DataFrame, calendar: Da
         write_append(result.table.withColumn("_step", F.lit(i)), hist_path, partition_by=HISTORY_PART)
         _log_entry(spark, log_path, "SQL", "edw_core", "invoice_lines", b, result.counts())
         last = i
-        history = _stored_history(spark, hist_path, history).filter((F.col("_step") == i) & F.col("IS_CURRENT")).select(*cols)
+        history = _current_of_step(spark, hist_path, i, history)
     rekeyed = rekey_invoice_dates(invoices, calendar)
     write_overwrite(M.clean_batch(rekeyed, INVOICE_KEYS, INVOICE_VALUES, STAMP).quarantined, f"{out}/quarantine")
     if last < 0:
