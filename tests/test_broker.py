@@ -22,6 +22,7 @@ def test_kafka_options_for_secured_subscription():
 
 
 def _log(folder, name, first, n):
+    # A made-up stored topic log for the test.
     schema = pa.schema([("sequence_number", pa.int64()), ("partition", pa.string()),
                         ("enqueued_time", pa.timestamp("us", tz="UTC")), ("partition_key", pa.string()),
                         ("body", pa.binary())])

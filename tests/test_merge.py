@@ -20,6 +20,7 @@ def _history(spark, rows):
 
 
 def _batch(spark, rows, ts=None):
+    # Made-up landed rows for the test.
     return spark.createDataFrame([(k, v, ts) for k, v in rows], "k int, v string, LAST_LOADED_TS timestamp_ntz")
 
 

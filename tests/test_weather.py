@@ -72,6 +72,7 @@ def _write_messages(folder, name, rows):
 
 
 def _reading(seq, hh, mm, ss, temp):
+    # A made-up sensor message for the test.
     body = json.dumps({"temperature": temp, "humidity": 50, "windSpeed": 1, "precipitation": 0}).encode()
     return (seq, "0", dt.datetime(2026, 3, 2, hh, mm, ss, tzinfo=UTC), "st-1", body)
 
