@@ -100,11 +100,23 @@ def _differs(left: list[Column], right: list[Column]) -> Column:
     return ~null_safe_equal(left, right)
 
 
+def _collapse_copies(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
+    """Distinct rows with their number of copies, then clustered on the key.
+
+    Copies are collapsed by an aggregation that runs partly in each task before
+    its shuffle, so a group of copies holding much of the input never lands
+    whole in one task; the distinct rows are then shuffled once on the key,
+    which every later per-key window reuses.
+    """
+    grouped = df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    return grouped.repartition(*keys)
+
+
 def clean_batch(batch: DataFrame, keys: list[str], values: list[str], batch_col: str | None = None) -> CleanBatch:
     """Quarantines NULL keys and conflicting rows, collapsing exact repeats.
 
     With ``batch_col`` the rules apply per (key, batch), so many landed batches
-    are cleaned in one pass. The data is shuffled once, on the key.
+    are cleaned in one pass. Copies collapse before the shuffle on the key.
     """
     group = keys + ([batch_col] if batch_col else [])
     has_null = F.lit(False)
@@ -113,9 +125,9 @@ def clean_batch(batch: DataFrame, keys: list[str], values: list[str], batch_col:
     keyed = batch.filter(~has_null)
     null_rows = batch.filter(has_null).withColumn("reason", F.lit("null_key"))
     cols = group + [v for v in values if v not in group]
-    distinct = keyed.select(*cols).repartition(*keys).dropDuplicates(cols)
+    distinct = _collapse_copies(keyed, cols, keys)
     counted = distinct.withColumn("_variants", F.count(F.lit(1)).over(Window.partitionBy(*group)))
-    clean = counted.filter(F.col("_variants") == 1).drop("_variants")
+    clean = counted.filter(F.col("_variants") == 1).drop("_variants", "_rows")
     conflict_keys = counted.filter(F.col("_variants") > 1).select(*group).distinct()
     conflicts = keyed.join(conflict_keys, on=group, how="left_semi").withColumn("reason", F.lit("conflict"))
     return CleanBatch(clean, null_rows.unionByName(conflicts))
@@ -312,15 +324,15 @@ def latest_from_batches(landed: DataFrame, keys: list[str], values: list[str], b
 def counts_from_batches(landed: DataFrame, keys: list[str], values: list[str], batch_col: str = LOADED) -> DataFrame:
     """Per batch: new, updated, unchanged, expired (0, incremental) and quarantined counts.
 
-    One shuffle on the key: input rows are counted per (key, values, batch)
-    group, so quarantined rows (NULL key parts, or several different rows of a
-    key in one batch) are counted without reading the input a second time.
+    Input rows are counted per (key, values, batch) group while copies are
+    collapsed, so quarantined rows (NULL key parts, or several different rows
+    of a key in one batch) are counted without reading the input again.
     """
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()
     cols = keys + [batch_col] + [v for v in values if v not in keys + [batch_col]]
-    groups = landed.select(*cols).repartition(*keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    groups = _collapse_copies(landed, cols, keys)
     per_batch_key = Window.partitionBy(*keys, batch_col)
     clean = ~has_null & (F.count(F.lit(1)).over(per_batch_key) == 1)
     groups = groups.withColumn("_clean", clean)

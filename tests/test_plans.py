@@ -44,9 +44,11 @@ def test_no_python_or_cartesian_steps(spark, small):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_history_replay_is_one_shuffle(spark, small):
+def test_history_replay_collapses_copies_before_one_key_shuffle(spark, small):
     plan = _plan(H.scd2_history_merge(spark, small))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("HashAggregate(keys=") >= 2
+    assert "REPARTITION_BY_COL" in plan
 
 
 def test_order_lines_limit_rows_before_the_shuffle(spark, small):
