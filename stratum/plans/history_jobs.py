@@ -25,7 +25,7 @@ from stratum.session import run_dir
 from stratum.sources.tables import read_named, table_exists, write_append, write_overwrite
 
 STAMP = "LAST_LOADED_TS"
-HISTORY_PART = ["_step", "IS_CURRENT"]
+HISTORY_PART = ["_step"]
 
 
 def _stored_history(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -36,13 +36,32 @@ def _stored_history(spark: SparkSession, path: str, like: DataFrame) -> DataFram
 
 def _current_of_step(spark: SparkSession, path: str, step: int, like: DataFrame) -> DataFrame:
     """The current versions written by one step: a single partition folder, nothing else listed."""
-    folder = f"{path}/_step={step}/IS_CURRENT=true"
+    folder = f"{path}/_step={step}"
     if not table_exists(spark, folder):
         return like.limit(0)
-    part = spark.read.option("basePath", path).parquet(folder)
+    part = spark.read.option("basePath", path).parquet(folder).filter(F.col("IS_CURRENT"))
     return part.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 
+def _write_step(df: DataFrame, path: str, step: int) -> None:
+    """Writes one step's folder, replacing only that step if it was written before."""
+    staged = df.withColumn("_step", F.lit(step))
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HISTORY_PART) \
+        .parquet(path)
+
+
+def logged_batches(spark: SparkSession, log_path: str, stamps: list) -> int:
+    """How many leading batches of ``stamps`` the log already records as successful."""
+    if not table_exists(spark, log_path):
+        return 0
+    done = {r[0] for r in spark.read.parquet(log_path).filter(F.col("is_successful_flag"))
+            .select("last_loaded_ts").distinct().collect()}
+    n = 0
+    while n < len(stamps) and stamps[n] in done:
+        n += 1
+    return n
+
+
 def batch_stamps(landed: DataFrame, stamp_col: str = STAMP) -> list[datetime]:
     """Distinct batch stamps in ascending order (one value per batch)."""
     return [r[0] for r in landed.select(stamp_col).distinct().orderBy(stamp_col).collect()]
@@ -67,13 +86,19 @@ def replay_raw(spark: SparkSession, landed: DataFrame, keys: list[str], values:
     """Keyed raw table after applying every landed batch in order, rewritten after each batch.
 
     Per batch: merge, write the next state to its own step folder, then log the
-    counts. NULL-key and conflicting rows go to ``<out>/quarantine``.
+    counts. NULL-key and conflicting rows go to ``<out>/quarantine``. Rerun on
+    the same ``out`` after a failure, it resumes after the last logged batch.
     """
     log_path = f"{out}/raw_log"
+    stamps = batch_stamps(landed)
+    done = logged_batches(spark, log_path, stamps)
     ensure_table(spark, log_path, LOG_SCHEMA)
     current = landed.select(*keys, *values, STAMP).limit(0)
-    path = None
-    for i, b in enumerate(batch_stamps(landed)):
+    if done:
+        current = spark.read.parquet(f"{out}/raw/step={done - 1:05d}")
+    for i, b in enumerate(stamps):
+        if i < done:
+            continue
         result = M.merge_raw(current, landed.filter(F.col(STAMP) == wall_clock(b)), keys, values, b)
         path = f"{out}/raw/step={i:05d}"
         write_overwrite(result.table, path)
@@ -87,20 +112,28 @@ def replay_history(spark: SparkSession, landed: DataFrame, keys: list[str], valu
                    table: str = "invoice_lines", schema: str = "edw_core", source: str = "SQL") -> DataFrame:
     """Type-2 history after applying every landed batch in order, written after each batch.
 
-    History is stored partitioned by step and current flag: closed versions are
-    only ever appended, and each batch reads just the previous step's current
-    versions, so a batch costs the size of the current state, not of all history.
-    The log entry of a batch is appended after its history is written.
+    History is stored partitioned by step: closed versions are written once, in
+    the step that closed them, and each batch reads just the previous step's
+    current versions, so a batch costs the size of the current state, not of all
+    history. The log entry of a batch is appended after its history is written;
+    rerun on the same ``out`` after a failure, the replay resumes after the last
+    logged batch, rewriting any step that was written but not logged.
     """
     hist_path = f"{out}/history"
     log_path = f"{out}/curated_log"
+    stamps = batch_stamps(landed)
+    done = logged_batches(spark, log_path, stamps)
     ensure_table(spark, log_path, LOG_SCHEMA)
     history = M.empty_history(landed, keys, values)
     cols = history.columns
-    last = -1
-    for i, b in enumerate(batch_stamps(landed)):
+    last = done - 1
+    if done:
+        history = _current_of_step(spark, hist_path, last, history)
+    for i, b in enumerate(stamps):
+        if i < done:
+            continue
         result = M.scd2_merge(history, landed.filter(F.col(STAMP) == wall_clock(b)), keys, values, b)
-        write_append(result.table.withColumn("_step", F.lit(i)), hist_path, partition_by=HISTORY_PART)
+        _write_step(result.table, hist_path, i)
         _log_entry(spark, log_path, source, schema, table, b, result.counts())
         last = i
         history = _current_of_step(spark, hist_path, i, history)
@@ -170,14 +203,20 @@ def load_invoices_curated(spark: SparkSession, invoices: DataFrame, calendar: Da
         return _load_invoices_one_pass(spark, invoices, calendar, out)
     hist_path = f"{out}/history"
     log_path = f"{out}/curated_log"
+    stamps = batch_stamps(invoices)
+    done = logged_batches(spark, log_path, stamps)
     ensure_table(spark, log_path, LOG_SCHEMA)
     history = M.empty_history(invoices, INVOICE_KEYS, INVOICE_VALUES)
     cols = history.columns
-    last = -1
-    for i, b in enumerate(batch_stamps(invoices)):
+    last = done - 1
+    if done:
+        history = _current_of_step(spark, hist_path, last, history)
+    for i, b in enumerate(stamps):
+        if i < done:
+            continue
         batch = rekey_invoice_dates(incremental_slice(invoices, "Incremental", b), calendar)
         result = M.scd2_merge(history, batch, INVOICE_KEYS, INVOICE_VALUES, b)
-        write_append(result.table.withColumn("_step", F.lit(i)), hist_path, partition_by=HISTORY_PART)
+        _write_step(result.table, hist_path, i)
         _log_entry(spark, log_path, "SQL", "edw_core", "invoice_lines", b, result.counts())
         last = i
         history = _current_of_step(spark, hist_path, i, history)

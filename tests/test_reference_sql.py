@@ -92,3 +92,21 @@ def test_one_pass_history_equals_batch_by_batch_on_a_slice(spark, small, scratch
     one = H.load_invoices_curated(spark, landed, calendar, f"{scratch}/one")
     many = H.load_invoices_curated(spark, landed, calendar, f"{scratch}/many", per_batch=True)
     assert spark_rows(one) == spark_rows(many)
+
+
+def test_replay_resumes_after_a_stop(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from oracle import spark_rows
+    from stratum.operators import merge as M
+    from stratum.sources.tables import read_named
+
+    inv = read_named(spark, small, "invoice_lines")
+    stamps = H.batch_stamps(inv)[:6]
+    landed = inv.filter(F.col("LAST_LOADED_TS").isin(stamps))
+    H.replay_history(spark, landed.filter(F.col("LAST_LOADED_TS").isin(stamps[:3])), J.INVOICE_KEYS,
+                     J.INVOICE_VALUES, scratch)
+    resumed = H.replay_history(spark, landed, J.INVOICE_KEYS, J.INVOICE_VALUES, scratch)
+    assert spark_rows(resumed) == spark_rows(M.history_from_batches(landed, J.INVOICE_KEYS, J.INVOICE_VALUES))
+    log = spark.read.parquet(f"{scratch}/curated_log")
+    assert log.count() == 6 and log.select("last_loaded_ts").distinct().count() == 6
