@@ -44,10 +44,8 @@ def _current_of_step(spark: SparkSession, path: str, step: int, like: DataFrame)
 
 
 def _write_step(df: DataFrame, path: str, step: int) -> None:
-    """Writes one step's folder, replacing only that step if it was written before."""
-    staged = df.withColumn("_step", F.lit(step))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HISTORY_PART) \
-        .parquet(path)
+    """Writes one step's partition folder; a step written before (and not logged) is replaced."""
+    write_overwrite(df, f"{path}/_step={step}")
 
 
 def logged_batches(spark: SparkSession, log_path: str, stamps: list) -> int:
