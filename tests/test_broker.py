@@ -66,3 +66,15 @@ def test_custom_sql_sees_stored_tables(spark, small):
            "SourceTable": "invoice_lines"}
     out = extract_source(spark, row, small)
     assert out.columns == ["DIV_SID", "n"] and out.count() > 1
+
+
+def test_event_stream_from_files_normalises_the_envelope(spark, scratch):
+    from stratum.streaming import weather as W
+
+    folder = os.path.join(scratch, "events")
+    os.makedirs(folder)
+    _log(folder, "part-0.parquet", 0, 4)
+    stream = W.read_event_stream(spark, "parquet", schema=broker.TOPIC_LOG_SCHEMA, path=folder)
+    assert stream.isStreaming and stream.columns == ["partition", "sequence_number", "enqueuedTime", "body"]
+    W.run_to_end(W.write_stream(stream, os.path.join(scratch, "bronze"), os.path.join(scratch, "ck")))
+    assert spark.read.parquet(os.path.join(scratch, "bronze")).count() == 4

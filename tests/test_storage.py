@@ -77,3 +77,19 @@ def test_ensure_table_and_layers(spark, scratch):
     S.ensure_layers(spark, ["bronze_test_layer"], location=scratch)
     assert spark.catalog.databaseExists("bronze_test_layer")
     assert os.path.isdir(os.path.join(scratch, "bronze_test_layer.db"))
+
+
+def test_header_csv_is_saved_as_a_table_on_first_read(spark, scratch):
+    path = os.path.join(scratch, "mapping.csv")
+    with open(path, "w") as f:
+        # A made-up field mapping for the test.
+        f.write("vsam_file_name,vsam_field_name,col_order,cobol_data_type,spark_data_type\n")
+        f.write("mfr_x,QTY,1,PIC S9(9),int\n")
+    schema = "vsam_file_name string, vsam_field_name string, col_order int, cobol_data_type string, spark_data_type string"
+    first = S.read_csv(spark, path, schema, table="vsam_mapping_test")
+    assert spark.catalog.tableExists("vsam_mapping_test")
+    assert [tuple(r) for r in first.collect()] == [("mfr_x", "QTY", 1, "PIC S9(9)", "int")]
+    again = S.read_csv(spark, path, schema, table="vsam_mapping_test")
+    assert again.count() == 1
+    S.drop_table(spark, "vsam_mapping_test")
+    assert not spark.catalog.tableExists("vsam_mapping_test")
