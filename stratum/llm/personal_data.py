@@ -207,6 +207,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return ids.mapInArrow(run, f"doc_id {ids.schema[0].dataType.simpleString()}, spans array<struct<kind:string,start:bigint,end:bigint,base:boolean>>")
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -214,5 +218,5 @@ def _joined(spans: Column) -> Column:
 def private_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts and a checksum of what the patterns find, and all spans."""
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [_count(base, kind).alias(f"n_{kind}") for kind in KINDS]
     return find_personal_data(documents(spark, root)).select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Pattern findings against plain regular expressions; repeated mentions through the random field. All personal data here is made up."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -49,5 +50,17 @@ def test_repeated_mentions_get_labels(spark):
     assert pd_.find_personal_data(rows.limit(0)).count() == 0
 
 
+def test_stored_documents(spark, small):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    got = pd_.private_spans(spark, small).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        want = _plain(texts[r.doc_id])
+        joined = ",".join(f"{pd_.KINDS[k]}:{a}:{b}" for a, k, b in want)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for _, k, _ in want) for kind in range(4))
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert set(joined.split(",")) - {""} <= set(r.spans.split(","))
+
+
 def test_odd_rows(odd_docs):
     assert pd_.find_personal_data(odd_docs).count() == odd_docs.count()
