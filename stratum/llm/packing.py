@@ -21,37 +21,58 @@ from pyspark.sql import functions as F
 from stratum.llm.common import documents, slices, texts
 
 TIERS = (512, 1024, 2048, 4096)
+#: ASCII punctuation but the apostrophe, which some contractions start with.
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, step long"
 
 
 class WordTokens(dict):
     """Token ids of words as little-endian unsigned 32-bit integers, with the most recent words kept.
 
-    The vocabulary never joins characters across white space, so a text's ids are its words' ids in a row.
+    The vocabulary never joins characters across white space, nor letters with punctuation, and
+    ignores case. So a text's ids are its words' ids in a row, and a word's are those of
+    its stem and of the punctuation after it; only new stems need the tokenizer.
     """
 
-    def __init__(self, path: str, most: int = 200_000):
+    def __init__(self, path: str, most: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.model, self.most = Tokenizer.from_file(path), most
+        self.model, self.most, self.stems = Tokenizer.from_file(path), most, {b"": b""}
 
     def learn(self, words: set[bytes]) -> None:
-        """Adds the ids of ``words`` that are missing, tokenised as one text."""
+        """Adds the ids of ``words`` that are missing; new stems are tokenised as one text."""
         new = [w for w in words if w not in self]
         if not new:
             return
         if len(self) + len(new) > self.most:
             self.clear()
             new = list(words)
-        text = [w.decode("utf-8", "replace") for w in new]
+        if len(self.stems) > self.most:
+            self.stems = {b"": b""}
+        cut, stems = list(map(self._cut, new)), self.stems
+        self._tokenise({part for pair in cut for part in pair if part not in stems})
+        self.update(zip(new, [stems[stem] + stems[tail] for stem, tail in cut]))
+
+    @staticmethod
+    def _cut(word: bytes) -> tuple[bytes, bytes]:
+        if b"<|" in word:  # may hold a special token, which is matched as it is written
+            return word, b""
+        word = word.lower()
+        stem = word.rstrip(PUNCTUATION)
+        return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+
+    def _tokenise(self, parts: set[bytes]) -> None:
+        if not parts:
+            return
+        text = [x.decode("utf-8", "replace") for x in parts]
         found = self.model.encode(" ".join(text), add_special_tokens=False)
         starts = np.cumsum([0] + [len(x) + 1 for x in text])
         at = np.fromiter((x for x, _ in found.offsets), np.int64, len(found.ids))
         cuts = (4 * np.searchsorted(at, starts)).tolist()
         ids = np.array(found.ids, "<u4").tobytes()
-        self.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+        self.stems.update(zip(parts, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def encode(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.__getitem__, words))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from stratum.llm.packing import TIERS, pack, pack_tokens
+from stratum.llm.packing import TIERS, WordTokens, pack, pack_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -46,3 +46,13 @@ def test_pieces_restore_the_documents(spark, odd_docs, small):
             assert offset == at
             at += n
         assert at <= 4096
+
+
+def test_word_ids_equal_those_of_the_whole_text():
+    pick, known, model = random.Random(3), WordTokens(PATH, most=500), Tokenizer.from_file(PATH)
+    parts = ["a", "Z", "é", "É", "́", "1", "²", "'s", "’", "…", "$", "_", "-", ".", " ", "\n", " ", "Σ", "İ", "日本", "don't", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "(", ")"]
+    for _ in range(4000):
+        text = "".join(pick.choices(parts, k=pick.randint(1, 12)))
+        words = text.encode().split()
+        known.learn(set(words))
+        assert known.encode(words) == np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
