@@ -14,4 +14,4 @@ def parse_json(c: Column | str, schema: StructType | str) -> Column:
     a body that is not one JSON object gives NULL in every field.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(col.cast("string"), schema)
+    return F.from_json(col.cast("string"), schema, {"allowSingleQuotes": "false"})

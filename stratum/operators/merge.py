@@ -140,7 +140,8 @@ def merge_raw(target: DataFrame, batch: DataFrame, keys: list[str], values: list
     """Keyed load of a landed batch into the raw table (one row per key).
 
     New keys are inserted and changed keys take the new values, both stamped
-    ``batch_ts``; unchanged keys keep their stamp. Keys missing from the batch
+    ``batch_ts``; unchanged keys keep their stamp, and so do rows that a later batch
+    wrote, so replaying an older batch changes nothing in them. Keys missing from the batch
     stay, unless ``full``, in which case they are removed and counted as expired.
     An incremental batch joins only the table rows of its own keys.
     Counts: ``new_records, updated_records, unchanged_records, expired_records``.
@@ -159,10 +160,11 @@ def merge_raw(target: DataFrame, batch: DataFrame, keys: list[str], values: list
     j = tgt.join(src, on=keys, how="full_outer")
     in_src, in_tgt = F.col("_src").isNotNull(), F.col("_tgt").isNotNull()
     changed = _differs([F.col(f"_s_{v}") for v in values], [F.col(f"_t_{v}") for v in values])
+    later = F.coalesce(F.col("_t_stamp").cast("timestamp_ntz") > wall_clock(batch_ts), F.lit(False))
     action = (F.when(in_src & ~in_tgt, F.lit("new"))
-              .when(in_src & in_tgt & changed, F.lit("updated"))
+              .when(in_src & in_tgt & changed & ~later, F.lit("updated"))
               .when(in_src & in_tgt, F.lit("unchanged"))
-              .when(F.lit(full), F.lit("expired"))
+              .when(F.lit(full) & ~later, F.lit("expired"))
               .otherwise(F.lit("kept")))
     classified = j.withColumn("_action", action)
     j, obs = _observe(classified)
@@ -265,7 +267,8 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
             new_fields[c] = "xxhash64(" + ", ".join(f"`{k}`" for k in keys) + f", {start_sql})"
         else:
             new_fields[c] = "NULL"
-    old_fields[END] = f"CASE WHEN {closing} THEN {start_sql} ELSE `_t_{END}` END"
+    # A key that the source no longer has brings no start of its own: it ends with the batch.
+    old_fields[END] = f"CASE _action WHEN 'updated' THEN {start_sql} WHEN 'expired' THEN {ts_sql} ELSE `_t_{END}` END"
     old_fields[CURRENT] = f"CASE WHEN {closing} THEN FALSE ELSE `_t_{CURRENT}` END"
     old_v, new_v = _sql_struct(old_fields, schema), _sql_struct(new_fields, schema)
     versions = (f"CASE WHEN _action = 'new' THEN array({new_v}) "
@@ -353,6 +356,11 @@ def counts_from_batches(landed: DataFrame, keys: list[str], values: list[str], b
 
 # --- semantic sync and warehouse upserts --------------------------------------
 
+def _no_conflict(conflict: Column) -> Column:
+    """A filter that keeps every row and makes the job fail on a conflict."""
+    return F.when(conflict, F.raise_error(F.lit(CONFLICT_MESSAGE)).cast("boolean")).otherwise(F.lit(True))
+
+
 def sync_history(target: DataFrame, source: DataFrame, keys: list[str], flag: str = CURRENT) -> MergeResult:
     """Syncs a semantic copy: a match whose current flag differs takes the whole source row.
 
@@ -377,7 +385,7 @@ def sync_history(target: DataFrame, source: DataFrame, keys: list[str], flag: st
               .when(in_src & in_tgt, F.lit("unchanged"))
               .otherwise(F.lit("kept")))
     conflict = in_src & in_tgt & (F.col("_src_rows") > 1)
-    classified = j.withColumn("_action", F.when(conflict, F.raise_error(F.lit(CONFLICT_MESSAGE))).otherwise(action))
+    classified = j.filter(_no_conflict(conflict)).withColumn("_action", action)
     j, obs = _observe(classified)
     take = F.col("_action").isin("new", "updated")
     t_schema = target.schema
@@ -429,11 +437,10 @@ def upsert_dimension(target: DataFrame, staging: DataFrame, key: str, start_col:
     matched = t.join(s, on=cond, how="left")
     hit = F.col(f"_k_{key}").isNotNull()
     competing = F.when(F.col(f"_t_{flag}"), F.col("_n_false")).otherwise(F.col("_n_true"))
-    first = target.columns[0]
-    guard = F.when(hit & (competing > 1), F.raise_error(F.lit(CONFLICT_MESSAGE)))
-    updated = matched.select(*[
+    # In a filter the check runs whichever columns the caller reads.
+    updated = matched.filter(_no_conflict(hit & (competing > 1))).select(*[
         (F.when(hit, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")) if c in update_cols else
-         F.coalesce(guard, F.col(f"_t_{c}")) if c == first else F.col(f"_t_{c}")).cast(target.schema[c].dataType).alias(c)
+         F.col(f"_t_{c}")).cast(target.schema[c].dataType).alias(c)
         for c in target.columns])
     known = _right_keys(target, [key])
     inserts = staging.join(known, staging[key] == known["_r_" + key], how="left_anti")

@@ -88,7 +88,7 @@ def retarget_control_environment(spark: SparkSession, root: str, workspace: str
 
 
 def clone_control_rows(spark: SparkSession, root: str, overrides: list | None = None) -> DataFrame:
-    return C.clone_control_rows(control(spark, root), overrides or DEFAULT_CLONES)
+    return C.clone_control_rows(control(spark, root), DEFAULT_CLONES if overrides is None else overrides)
 
 
 def extract_source_job(spark: SparkSession, root: str, pipeline_id: int = 106) -> DataFrame:

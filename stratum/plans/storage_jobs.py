@@ -23,7 +23,9 @@ def invoice_repartition_by_date(spark: SparkSession, root: str, wanted: tuple[st
     """The invoice table stored partitioned by the wanted columns (rewritten only when needed)."""
     src = table_path(root, "invoice_lines")
     location = repartition_table(spark, src, f"{run_dir(spark, 'repartition')}/invoice_lines", list(wanted))
-    return _in_order(spark.read.parquet(location), spark.read.parquet(src))
+    like = spark.read.parquet(src)
+    # With the source's types, text in partition folders stays as it is written, zeros in front included.
+    return _in_order(spark.read.schema(like.schema).parquet(location), like)
 
 
 def legacy_date_read(spark: SparkSession, root: str, mode: str = "CORRECTED") -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions.dates import wall_clock
 from stratum.sources.tables import list_tables, read_named
 
 
@@ -55,5 +56,6 @@ def extract_source(spark: SparkSession, row: dict, root: str, as_of: dt.datetime
         if as_of is None:
             as_of = df.agg(F.max(c)).first()[0]
         if as_of is not None:
-            df = df.filter(c >= F.lit(as_of) - F.make_dt_interval(F.lit(int(days))))
+            zoneless = df.schema[lower[date_col.lower()]].dataType.simpleString() == "timestamp_ntz"
+            df = df.filter(c >= (wall_clock(as_of) if zoneless else F.lit(as_of)) - F.make_dt_interval(F.lit(int(days))))
     return df

@@ -8,6 +8,7 @@ plan reads: rewrites go to a new location, so a failed write loses nothing.
 from __future__ import annotations
 
 import time
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -102,11 +103,18 @@ def _qualified(spark: SparkSession, ref: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def _plain_uri(uri: str) -> str:
+    """A URI without an empty authority: ``file:///a`` and ``file:/a`` are the same."""
+    return uri.replace(":///", ":/", 1)
+
+
 def reads_from(spark: SparkSession, df: DataFrame, ref: str) -> bool:
-    """True when any input file of the plan lies inside ``ref``."""
-    target = _qualified(spark, ref)
-    return any(_qualified(spark, f) == target or _qualified(spark, f).startswith(target + "/")
-               for f in df.inputFiles())
+    """True when any input file of the plan lies inside ``ref``.
+
+    The plan names its files in full, so they are compared as text.
+    """
+    target = _plain_uri(_qualified(spark, ref))
+    return any(f == target or f.startswith(target + "/") for f in map(_plain_uri, map(unquote, df.inputFiles())))
 
 
 def list_tables(spark: SparkSession, root: str) -> list[str]:

@@ -61,21 +61,13 @@ def consume(messages: DataFrame, sink: str, checkpoint: str, available_now: bool
     return writer.start(sink)
 
 
-def to_text_messages(rows: DataFrame, time_cols: list[str] | None = None) -> DataFrame:
+def to_text_messages(rows: DataFrame) -> DataFrame:
     """Each row as an unkeyed message whose value is one JSON object of its columns.
 
-    Timestamps are written as ISO-8601 text in UTC; NULL fields are left out.
+    Timestamps are written as ISO-8601 text in UTC, whatever the session's zone; NULL fields are left out.
     """
-    time_cols = time_cols if time_cols is not None else [
-        f.name for f in rows.schema.fields if f.dataType.simpleString() == "timestamp"]
-    fields = []
-    for c in rows.columns:
-        if c in time_cols:
-            utc = F.convert_timezone(None, F.lit("UTC"), F.col(c))
-            fields.append(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias(c))
-        else:
-            fields.append(F.col(c))
-    return rows.select(F.lit(None).cast("binary").alias("key"), F.to_json(F.struct(*fields)).alias("value"))
+    in_utc = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
+    return rows.select(F.lit(None).cast("binary").alias("key"), F.to_json(F.struct(*map(F.col, rows.columns)), in_utc).alias("value"))
 
 
 class DeliveryError(RuntimeError):

@@ -175,17 +175,27 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool
 
 
 def run_to_end(query: StreamingQuery) -> dict:
-    """Waits for a finite stream and returns its metrics summed over micro-batches."""
-    query.awaitTermination()
+    """Waits for a finite stream and returns its metrics summed over all micro-batches.
+
+    Spark keeps the progress of the latest batches only, so it is gathered while the
+    stream runs; a batch that went by unseen is an error.
+    """
+    seen: dict[int, dict] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        seen.update((p["batchId"], p) for p in query.recentProgress)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    if seen and len(seen) != max(seen) - min(seen) + 1:
+        raise RuntimeError("the progress of some micro-batches was lost")
     dropped = 0
     rows = 0
-    for p in query.recentProgress:
+    for p in seen.values():
         rows += int(p.get("numInputRows", 0) or 0)
         for op in p.get("stateOperators", []) or []:
             dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return {"input_rows": rows, "dropped_by_watermark": dropped, "batches": len(query.recentProgress)}
+    return {"input_rows": rows, "dropped_by_watermark": dropped, "batches": len(seen)}
 
 
 def record_metrics(spark: SparkSession, metrics: dict, path: str) -> None:

@@ -4,6 +4,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stratum.session import conf
 from stratum.sources.extract import extract_source
 from stratum.streaming import broker
 
@@ -78,3 +79,9 @@ def test_event_stream_from_files_normalises_the_envelope(spark, scratch):
     assert stream.isStreaming and stream.columns == ["partition", "sequence_number", "enqueuedTime", "body"]
     W.run_to_end(W.write_stream(stream, os.path.join(scratch, "bronze"), os.path.join(scratch, "ck")))
     assert spark.read.parquet(os.path.join(scratch, "bronze")).count() == 4
+
+
+def test_messages_tell_repeated_hours_apart(spark):
+    with conf(spark, spark__sql__session__timeZone="America/Los_Angeles"):
+        rows = spark.sql("SELECT timestamp_seconds(1762070400 + 3600 * id) AS t FROM range(4)")
+        assert len({r.value for r in broker.to_text_messages(rows).collect()}) == 4

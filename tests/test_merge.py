@@ -176,3 +176,30 @@ def test_incremental_merge_keeps_untouched_current_rows(spark):
     rows = res2.table.collect()
     assert len(rows) == 22 and sum(r.IS_CURRENT for r in rows) == 21
     assert res2.counts() == {"new_records": 1, "updated_records": 1, "unchanged_records": 0, "expired_records": 0}
+
+
+def test_replaying_an_older_raw_batch_keeps_later_values(spark):
+    table = spark.createDataFrame([], "k int, v string, LAST_LOADED_TS timestamp_ntz")
+    for ts, rows in ((T0, [(1, "a")]), (T1, [(1, "b")]), (T0, [(1, "a")])):
+        merged = M.merge_raw(table, _batch(spark, rows), KEYS, VALUES, ts).table
+        table = spark.createDataFrame(merged.collect(), merged.schema)
+    assert [tuple(r) for r in table.collect()] == [(1, "b", T1)]
+
+
+def test_expired_versions_end_with_the_batch_where_rows_bring_their_own_start(spark):
+    def batch(rows):
+        return spark.createDataFrame(rows, "k int, v string, since timestamp_ntz")
+
+    history = M.empty_history(batch([]), KEYS, VALUES)
+    first = M.scd2_merge(history, batch([(1, "a", T0), (2, "a", T0)]), KEYS, VALUES, T1, full=True, start_col="since").table
+    stored = spark.createDataFrame(first.collect(), first.schema)
+    second = M.scd2_merge(stored, batch([(1, "a", T0)]), KEYS, VALUES, T2, full=True, start_col="since").table
+    assert [(r.k, r.EFFECTIVE_END_DATE) for r in second.filter("not IS_CURRENT").collect()] == [(2, T2)]
+
+
+def test_dimension_conflicts_fail_whatever_is_read(spark):
+    schema = "id int, START_DT string, END_DT string, IS_CURRENT boolean"
+    target = spark.createDataFrame([(1, "s", "open", True)], schema)
+    staging = spark.createDataFrame([(1, "s", "x", False), (1, "s", "y", False)], schema)
+    with pytest.raises(Exception, match="source rows"):
+        M.upsert_dimension(target, staging, "id", "START_DT").count()

@@ -93,3 +93,11 @@ def test_header_csv_is_saved_as_a_table_on_first_read(spark, scratch):
     assert again.count() == 1
     S.drop_table(spark, "vsam_mapping_test")
     assert not spark.catalog.tableExists("vsam_mapping_test")
+
+
+def test_text_partitions_keep_zeros_in_front(spark, small):
+    from stratum.plans.storage_jobs import invoice_repartition_by_date
+
+    lines = spark.read.parquet(f"{small}/invoice_lines.parquet")
+    stored = invoice_repartition_by_date(spark, small, ("ITEM_NUMBER",))
+    assert lines.where("ITEM_NUMBER <> ''").exceptAll(stored).isEmpty()

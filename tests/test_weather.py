@@ -142,3 +142,10 @@ def test_broker_consume_and_publish_round_trip(spark, small):
     parsed = published.select(F.from_json("value", W.SILVER_SCHEMA).alias("j")).select("j.*")
     assert spark_rows(parsed) == spark_rows(J.silver_batch(spark, small))
     assert published.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_stream_metrics_cover_every_batch(spark, scratch):
+    spark.range(0, 120, 1, 120).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    metrics = W.run_to_end(W.write_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert (metrics["input_rows"], metrics["batches"]) == (120, 120)
