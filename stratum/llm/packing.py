@@ -34,7 +34,7 @@ class WordTokens(dict):
     its stem and of the punctuation after it; only new stems need the tokenizer.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
