@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 
 def parse_json(c: Column | str, schema: StructType | str) -> Column:
     """Bytes or text holding one JSON object, as a struct of the schema's fields.
 
-    Field names match exactly; a value of the wrong type nulls that field only;
-    a body that is not one JSON object gives NULL in every field.
+    Field names match exactly; a value of the wrong type, such as a number for a text field,
+    nulls that field only; a body that is not one JSON object gives NULL in every field.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(col.cast("string"), schema, {"allowSingleQuotes": "false"})
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    text = {f.name for f in fields if isinstance(f.dataType, StringType)}
+    loose = StructType([StructField(f.name, VariantType() if f.name in text else f.dataType) for f in fields])
+    # As the only item of a list, an object with anything after it is malformed or one of several.
+    items = F.from_json(F.concat(F.lit("["), col.cast("string"), F.lit("]")), f"array<{loose.simpleString()}>", {"allowSingleQuotes": "false"})
+
+    def typed(item: Column) -> Column:
+        return F.struct(*[(F.when(F.schema_of_variant(item[f.name]) == "STRING", item[f.name].cast("string")) if f.name in text else item[f.name])
+                          .alias(f.name) for f in fields])
+
+    return F.get(F.transform(F.when(F.size(items) == 1, items), typed), F.lit(0))

@@ -197,6 +197,20 @@ def _history_columns(keys: list[str], values: list[str], sid: str | None) -> lis
     return ([sid] if sid else []) + keys + values + [LOADED, START, END, CURRENT]
 
 
+def _with_past_version(src: DataFrame, closed: DataFrame, keys: list[str], values: list[str], at: Column) -> DataFrame:
+    """Batch rows with ``_as_then``: whether they equal the closed version in force at their time (NULL: none was).
+
+    A new batch is later than every end, so the filter on the ends leaves the scan of closed versions nothing to read.
+    """
+    past = closed.select(*[F.col(k).alias(f"_p_{k}") for k in keys], *[F.col(v).alias(f"_p_{v}") for v in values],
+                         F.col(START).cast("timestamp_ntz").alias("_p_start"), F.col(END).cast("timestamp_ntz").alias("_p_end"))
+    match = (F.col("_p_start") <= at) & (at < F.col("_p_end"))
+    for k in keys:
+        match = match & (F.col(k) == F.col(f"_p_{k}"))
+    same = null_safe_equal([F.col(f"_s_{v}") for v in values], [F.col(f"_p_{v}") for v in values])
+    return src.join(past, match, "left").select(*src.columns, F.when(F.col("_p_start").isNotNull(), same).alias("_as_then"))
+
+
 def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: list[str], batch_ts,
                full: bool = False, start_col: str | None = None, sid: str | None = "HISTORY_SID",
                open_end=None) -> MergeResult:
@@ -213,8 +227,10 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     An incremental batch only touches current versions of its own keys: those
     are split off with a semi join on the batch's keys (and the rest kept with
     the matching anti join), so the full outer join covers the batch, not the
-    whole current history. A change that would open a version at or before
-    the start of the version it closes makes the job fail.
+    whole current history. Replaying an older batch changes nothing: its rows
+    are compared with the closed versions that were in force then, and versions opened
+    later never expire. A row that differs from the version in force at its time, or would open a version at
+    or before the start of the one it closes, makes the job fail.
     """
     cleaned = clean_batch(batch, keys, values + ([start_col] if start_col else []))
     ts = wall_clock(batch_ts)
@@ -223,6 +239,7 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     src_start = F.col(f"_s_{start_col}").cast("timestamp_ntz") if start_col else ts
     src = cleaned.rows.select(*keys, *[F.col(v).alias(f"_s_{v}") for v in values + ([start_col] if start_col else [])]) \
         .withColumn("_src", F.lit(True))
+    src = _with_past_version(src, closed, keys, values, src_start)
     schema = history.schema
     hist_cols = [f.name for f in schema.fields]
     keep = [c for c in hist_cols if c not in keys]
@@ -235,12 +252,16 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     j = tgt.join(src, on=keys, how="full_outer")
     in_src, in_tgt = F.col("_src").isNotNull(), F.col("_tgt").isNotNull()
     changed = _differs([F.col(f"_s_{v}") for v in values], [F.col(f"_t_{v}") for v in values])
-    backwards = in_src & in_tgt & changed & (src_start <= F.col(f"_t_{START}").cast("timestamp_ntz"))
+    replayed = F.coalesce(F.col("_as_then"), F.lit(False))
+    backwards = in_src & ~replayed & (F.col("_as_then").isNotNull() | (
+        in_tgt & changed & (src_start <= F.col(f"_t_{START}").cast("timestamp_ntz"))))
+    later = F.coalesce(F.col(f"_t_{START}").cast("timestamp_ntz") > ts, F.lit(False))
     action = (F.when(backwards, F.raise_error(F.lit(ORDER_MESSAGE)))
+              .when(replayed, F.lit("unchanged"))
               .when(in_src & ~in_tgt, F.lit("new"))
               .when(in_src & in_tgt & changed, F.lit("updated"))
               .when(in_src & in_tgt, F.lit("unchanged"))
-              .when(F.lit(full), F.lit("expired"))
+              .when(F.lit(full) & ~later, F.lit("expired"))
               .otherwise(F.lit("kept")))
     classified = j.withColumn("_action", action)
     j, obs = _observe(classified)
@@ -273,7 +294,8 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: list[str], values: li
     old_v, new_v = _sql_struct(old_fields, schema), _sql_struct(new_fields, schema)
     versions = (f"CASE WHEN _action = 'new' THEN array({new_v}) "
                 f"WHEN _action = 'updated' THEN array({old_v}, {new_v}) ELSE array({old_v}) END")
-    out = j.selectExpr(f"explode({versions}) AS _v").select("_v.*")
+    # A replayed row of a key that has ended since has no current version to carry on.
+    out = j.filter("_tgt OR _action = 'new'").selectExpr(f"explode({versions}) AS _v").select("_v.*")
     nxt = closed.unionByName(out) if untouched is None else closed.unionByName(untouched).unionByName(out)
     return MergeResult(nxt, cleaned.quarantined, obs, classified)
 

@@ -4,8 +4,8 @@ All four joins return the same bag of rows as a plain inner equi-join:
 
 * ``plain_join``: one sort-merge shuffle join, the baseline.
 * ``hot_key_join``: rows of the hot keys join a broadcast copy of just those
-  keys' dimension rows; the rest take the shuffle join. The broadcast side is
-  bounded: at most ``1 / share_min`` keys qualify as hot.
+  keys' dimension rows; the rest take the shuffle join. Where those
+  dimension rows are too many to broadcast, the hot keys take the salted join.
 * ``adaptive_join``: the shuffle join with Spark's adaptive skew handling,
   which splits oversized shuffle partitions at run time.
 * ``salted_join``: every fact row gets one salt in ``0..n-1`` from a hash of
@@ -24,6 +24,7 @@ from stratum.functions.hashing import salted_key
 DEFAULT_SALT_FACTOR = 7
 DEFAULT_ADVISORY_BYTES = 128 * 1024 * 1024
 DEFAULT_HOT_SHARE = 0.05
+MOST_BROADCAST_ROWS = 100_000
 
 
 def key_skew_profile(df: DataFrame, key: str) -> DataFrame:
@@ -54,17 +55,24 @@ def plain_join(fact: DataFrame, dim: DataFrame, key: str, strategy: str | None =
     return fact.join(right, on=key, how="inner").select(*_joined_columns(fact, dim, key))
 
 
-def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, strategy: str | None = "merge") -> DataFrame:
+def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, strategy: str | None = "merge",
+                 most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
     """Inner equi-join with the hot keys broadcast-joined apart from the rest.
 
     ``hot`` is a short list of key values (for example from :func:`hot_keys`);
-    an empty list, or values absent from the data, give the plain join.
+    an empty list, or values absent from the data, give the plain join. Their
+    dimension rows are counted first: more than ``most_rows`` are not broadcast
+    but joined by salted keys.
     """
     hot = [h for h in hot if h is not None]
     if not hot:
         return plain_join(fact, dim, key, strategy)
     is_hot = F.col(key).isin(hot)
-    hot_part = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), on=key, how="inner")
+    hot_fact, hot_dim = fact.filter(is_hot), dim.filter(is_hot)
+    if hot_dim.limit(most_rows + 1).count() > most_rows:
+        hot_part = salted_join(hot_fact, hot_dim, key, strategy=strategy)
+    else:
+        hot_part = hot_fact.join(F.broadcast(hot_dim), on=key, how="inner")
     right = dim.filter(~is_hot)
     cold_part = fact.filter(~is_hot).join(right.hint(strategy) if strategy else right, on=key, how="inner")
     cols = _joined_columns(fact, dim, key)

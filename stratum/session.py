@@ -15,6 +15,8 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Every task of a shuffle reports on every partition, so their number is bounded.
+MOST_SHUFFLE_PARTITIONS = 50_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -58,11 +60,12 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 1
     """Session settings for a run over ``input_bytes`` on ``cores`` executor cores.
 
     Shuffle partitions are sized so each holds about ``target_partition_bytes``
-    (at least two per core); adaptive execution then merges small partitions
+    (at least two per core, and larger ones where there would be more than
+    ``MOST_SHUFFLE_PARTITIONS``); adaptive execution then merges small partitions
     and splits skewed ones toward the same size. Scans split files at the same
     size, and streaming state lives in RocksDB so it is not bound by the JVM heap.
     """
-    partitions = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    partitions = min(max(2 * cores, -(-int(input_bytes) // target_partition_bytes)), MOST_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",

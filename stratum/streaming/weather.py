@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stratum.functions.json import parse_json
+from stratum.session import conf
 
 # Payload of a weather message, in message order.
 PAYLOAD_SCHEMA = (
@@ -28,6 +29,8 @@ AVERAGED_FIELDS = ["temperature", "humidity", "windSpeed", "precipitation"]
 WINDOW = "5 minutes"
 LATENESS = "5 minutes"
 
+MOST_STATE_PARTITIONS = 64
+
 # Stored broker message as it lands in bronze.
 BRONZE_SCHEMA = "partition string, sequence_number bigint, enqueuedTime timestamp, body binary"
 SILVER_SCHEMA = PAYLOAD_SCHEMA + ", timestamp timestamp"
@@ -174,6 +177,17 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return writer.start(path)
 
 
+def start_gold(spark: SparkSession, silver_path: str, path: str, checkpoint: str, **options) -> StreamingQuery:
+    """Starts the window averages with a state store for each of few partitions.
+
+    Open windows are few whatever the input, while every partition keeps its own store
+    and commits it with each micro-batch.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_STATE_PARTITIONS)
+    with conf(spark, spark__sql__shuffle__partitions=partitions):
+        return write_stream(gold_stream(spark, silver_path), path, checkpoint, **options)
+
+
 def run_to_end(query: StreamingQuery) -> dict:
     """Waits for a finite stream and returns its metrics summed over all micro-batches.
 
@@ -234,7 +248,7 @@ def run_medallion(spark: SparkSession, messages: DataFrame, root: str,
     metrics = {}
     metrics[bronze] = run_to_end(write_stream(messages, paths[bronze], checkpoints[bronze]))
     metrics[silver] = run_to_end(write_stream(silver_stream(spark, paths[bronze]), paths[silver], checkpoints[silver]))
-    metrics[gold] = run_to_end(write_stream(gold_stream(spark, paths[silver]), paths[gold], checkpoints[gold]))
+    metrics[gold] = run_to_end(start_gold(spark, paths[silver], paths[gold], checkpoints[gold]))
     return {"paths": paths, "checkpoints": checkpoints, "metrics": metrics}
 
 
@@ -255,8 +269,8 @@ def start_medallion(spark: SparkSession, messages: DataFrame, root: str, every:
     queries[silver] = write_stream(silver_stream(spark, paths[bronze]), paths[silver], checkpoints[silver],
                                    processing_time=every, query_name=f"{silver}_weather")
     _await_first_output(spark, queries[silver], paths[silver], SILVER_SCHEMA)
-    queries[gold] = write_stream(gold_stream(spark, paths[silver]), paths[gold], checkpoints[gold],
-                                 processing_time=every, query_name=f"{gold}_weather")
+    queries[gold] = start_gold(spark, paths[silver], paths[gold], checkpoints[gold],
+                               processing_time=every, query_name=f"{gold}_weather")
     return queries
 
 

@@ -101,3 +101,13 @@ def test_po_plan_is_pruned_and_limited(spark, small):
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
     hourly = facts.inventory_hourly(read_named(spark, small, "item_stock"), read_named(spark, small, "stock_distribution"))
     assert "EFFECTIVE_START_DATE" in hourly._jdf.queryExecution().executedPlan().toString()
+
+
+def test_inventory_takes_current_quantities_of_current_items(spark):
+    items = spark.createDataFrame([(1, 10, 100, True), (2, 10, 100, False), (3, 10, 101, True)],
+                                  "DCSFITM_SID int, DIV_ID int, RECORD_KEY int, IS_CURRENT boolean")
+    stock = spark.createDataFrame([(10, 100, True, "A", 5, "B", 6), (10, 100, False, "C", 7, "D", 8)],
+                                  "DIV_ID int, ITEM_NUMBER int, IS_CURRENT boolean, " + ", ".join(
+                                      f"{c} {'string' if 'TYPE' in c else 'int'}" for c in facts.DISTRIBUTION_COLUMNS))
+    rows = facts.inventory_daily(items, stock).select("RECORD_KEY", *facts.DISTRIBUTION_COLUMNS).collect()
+    assert sorted(map(tuple, rows), key=str) == [(100, "A", 5, "B", 6), (100, None, None, None, None), (101, None, None, None, None)]

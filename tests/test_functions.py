@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.functions.json import parse_json
 from stratum.functions.dates import (
     OTHER_DATE_DEFAULT,
     batch_timestamp,
@@ -93,3 +94,12 @@ def test_salt_is_deterministic(spark):
     assert {r.s for r in a} == set(range(7))
     assert spark.createDataFrame([(1729, 3), (None, 1)], "k int, s int").select(
         salted_key("k", "s")).collect()[0][0] == "1729_3"
+
+
+def test_json_takes_one_object_and_values_of_the_right_type(spark):
+    # Made-up bodies, some malformed on purpose.
+    bodies = {'{"a": 1, "s": "x"}': (1.0, "x"), '{"a": "q", "s": "x"}': (None, "x"), '{"a": 1, "s": 12}': (1.0, None),
+              '{"a": 1} tail': (None, None), '{"a": 1}{"a": 2}': (None, None), '{"a": 1}, {"a": 2}': (None, None),
+              "{'a': 1}": (None, None), "": (None, None), "7": (None, None), ' {"a": 1, "s": null} ': (1.0, None)}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: (r.a, r.s) for r in df.select("body", parse_json("body", "a double, s string").alias("p")).select("body", "p.*").collect()} == bodies

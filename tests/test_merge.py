@@ -203,3 +203,17 @@ def test_dimension_conflicts_fail_whatever_is_read(spark):
     staging = spark.createDataFrame([(1, "s", "x", False), (1, "s", "y", False)], schema)
     with pytest.raises(Exception, match="source rows"):
         M.upsert_dimension(target, staging, "id", "START_DT").count()
+
+
+@pytest.mark.parametrize("full", [False, True])
+def test_replaying_any_history_batch_changes_nothing(spark, full):
+    history = M.empty_history(_batch(spark, []), KEYS, VALUES)
+    batches = [(T0, [(1, "a"), (2, "a")]), (T1, [(1, "b"), (2, "a")]), (T2, [(1, None), (3, "a")])]
+    for ts, rows in batches:
+        merged = M.scd2_merge(history, _batch(spark, rows), KEYS, VALUES, ts, full=full).table
+        history = spark.createDataFrame(merged.collect(), merged.schema)
+    for ts, rows in batches:
+        again = M.scd2_merge(history, _batch(spark, rows), KEYS, VALUES, ts, full=full)
+        assert spark_rows(again.table) == spark_rows(history)
+    with pytest.raises(Exception, match="history order"):
+        M.scd2_merge(history, _batch(spark, [(1, "other")]), KEYS, VALUES, T0).table.collect()

@@ -3,7 +3,7 @@ from stratum.session import conf, run_dir, scale_settings, shared_root
 
 def test_scale_settings_size_partitions():
     s = scale_settings(100 * 1024**4, cores=8000)
-    assert int(s["spark.sql.shuffle.partitions"]) == 819200
+    assert int(s["spark.sql.shuffle.partitions"]) == 50000
     assert scale_settings(10, cores=8)["spark.sql.shuffle.partitions"] == "16"
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
 

@@ -101,3 +101,10 @@ def test_text_partitions_keep_zeros_in_front(spark, small):
     lines = spark.read.parquet(f"{small}/invoice_lines.parquet")
     stored = invoice_repartition_by_date(spark, small, ("ITEM_NUMBER",))
     assert lines.where("ITEM_NUMBER <> ''").exceptAll(stored).isEmpty()
+
+
+def test_bootstrap_keeps_zeros_in_partition_folders(spark, scratch):
+    source, target = os.path.join(scratch, "from"), os.path.join(scratch, "to")
+    spark.createDataFrame([("007", 1), ("7", 2)], "code string, n int").write.partitionBy("code").parquet(source)
+    S.bootstrap_target(spark, source, target)
+    assert {d for d in os.listdir(target) if "=" in d} == {"code=007", "code=7"}
