@@ -5,7 +5,8 @@ threshold length holds one and equal windows hold the same. Documents are joined
 on anchors that occur twice; from there matches are extended to both sides as far
 as whole windows agree, and the windows that repeat together form the maximal
 repeats. Matches are counted by class, so a passage that thousands of documents
-share costs one row an occurrence and never a pair.
+share costs one row an occurrence and never a pair. Of texts that are equal as a whole, one
+is matched with the others.
 """
 
 from __future__ import annotations
@@ -72,6 +73,9 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     """
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     by_row = rows.repartition("row")
+    whole = rows.select("row", F.unhex(F.md5("text")).alias("same"))
+    groups = whole.groupBy("same").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = saved(whole.join(groups, "same").select("row", (F.col("row") != F.col("first")).alias("later")).distinct(), f"{folder}/copies")
 
     def seeds_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -88,7 +92,8 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
 
     found = rows.select("row", "text").mapInArrow(seeds_of, "row long, seeds array<long>").select("row", F.explode("seeds").alias("seed"))
     twice = saved(found.groupBy("seed").count().where("count > 1").select("seed"), f"{folder}/seeds")
-    shared = saved(found.join(twice, "seed").groupBy("row").agg(F.collect_set("seed").alias("seeds")), f"{folder}/shared")
+    shared = saved(found.join(twice, "seed").groupBy("row").agg(F.collect_set("seed").alias("seeds"))
+                   .join(copies.where("later"), "row", "left_anti"), f"{folder}/shared")
 
     def windows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -110,10 +115,12 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             n, removed, kept = [], [], []
-            for text, starts in zip(texts(batch.column(1)), batch.column(2)):
+            for text, starts, copied in zip(texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist()):
                 words = text.split()
                 gone = 0
-                if starts.is_valid:
+                if copied and len(words) >= window:
+                    gone, words = len(words), []
+                elif starts.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
                     at = starts.values.to_numpy()
                     edges[at] += 1
@@ -127,7 +134,8 @@ def remove_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    joined = by_row.join(marks, "row", "left").select("doc_id", "text", "starts")
+    joined = (by_row.join(marks, "row", "left").join(copies.select("row", F.lit(True).alias("copied")), "row", "left")
+              .select("doc_id", "text", "starts", "copied"))
     return joined.mapInArrow(cut, f"doc_id {joined.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")
 
 
