@@ -9,6 +9,7 @@ their labels agree. Weights are learned from the patterns' own findings.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 HINT = re.compile(r"[0-9@]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
+#: Groups of digits with up to three of the signs between them that numbers are written with.
+RUN = re.compile(r"\(?[0-9]++(?:[ ().-]{1,3}+[0-9]++)*+")
+GROUP = re.compile(r"[0-9]+")
+COUNTRY = re.compile(r"\+[0-9]+[ .-]*")
 
 Span = tuple[int, int, int]
 
@@ -85,29 +90,78 @@ def features(token: str) -> list[float]:
     return [1, "." in token, "-" in token, token[0] in "+(", digits == 0, 0 < digits < 7, 7 <= digits < 11, 11 <= digits < 14, digits >= 14, digits == len(token)]
 
 
+def mentions(text: str, numbers: dict[str, int], good: list[Span], bad: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """Start, end and key of what looks like a number written in several groups, or like a phone number in one.
+
+    ``numbers`` has the last seven digits of known numbers, and how many digits each has: a mention ends
+    with the same seven and is no longer. Other runs of digits count if they are as long as
+    phone numbers. Nothing counts that meets a span in ``good`` or holds all of a place in ``bad``.
+    """
+    out, at, reach = [], 0, 0
+    failed = sorted((a + (text[a] == "+"), b) for a, b in bad)
+    for m in RUN.finditer(text):
+        while at < len(good) and good[at][0] < m.end():
+            reach = max(reach, good[at][2])
+            at += 1
+        if reach > m.start():
+            continue
+        groups, own, some = [], "", False
+        for g in GROUP.finditer(text, m.start(), m.end()):
+            groups.append(g.span())
+            own += g.group()
+            most = numbers.get(own[-7:]) if len(own) >= 7 else None
+            if most:
+                first, size = len(groups), 0
+                while first and (size < 7 or size + groups[first - 1][1] - groups[first - 1][0] <= most):
+                    first -= 1
+                    size += groups[first][1] - groups[first][0]
+                start = groups[first][0]
+                start -= start > m.start() and text[start - 1] == "("
+                out.append((start, g.end(), own[-7:]))
+                groups, own, some = [], "", True
+        if not some and 10 <= len(own) <= 15:
+            out.append((*m.span(), own[-7:]))
+    after = [bisect_left(failed, (start, 0)) for start, _, _ in out]
+    return [x for x, k in zip(out, after) if k == len(failed) or failed[k][1] > x[1]]
+
+
 def field(text: str) -> tuple[list[Span], list[tuple[int, int, int, str]]]:
     """Checked spans of a text, and the nodes of its random field: start, end, label (-1: open, 0: none, else kind + 1) and key.
 
-    Nodes are the tokens that share a key with a token of some span: all others can't get a label from afar.
+    Nodes are the tokens that share a key with some span or a token of it, and the ``mentions`` of numbers, which may have several
+    tokens. All others can't get a label from afar.
     """
     if not HINT.search(text):
         return [], []
     good, bad = matches(text)
-    if not good:
-        return [], []
     told = {key_of(m.group()) for start, _, end in good for m in TOKEN.finditer(text, start, end)} - {None}
     nodes, fixed = [], sorted([(a, b, k + 1) for a, k, b in good] + [(a, b, 0) for a, b in bad])
-    at, reach = 0, []
-    for m in TOKEN.finditer(text):
+    numbers: dict[str, int] = {}
+    for start, kind, end in good:
+        if kind >= 2:
+            digits = NOT_DIGIT.sub("", text[start:end])
+            if digits[-7:] not in told:
+                nodes.append((start, end, kind + 1, digits[-7:]))
+            numbers[digits[-7:]] = max(len(digits), numbers.get(digits[-7:], 0))
+    # A mention within one token is that token.
+    wide = [(a, b, key) for a, b, key in mentions(text, numbers, good, bad) if key not in told or TOKEN.match(text, a).end() < b]
+    nodes += [(a, b, -1, key) for a, b, key in wide]
+    told |= numbers.keys()
+    at, reach, passed = 0, [], 0
+    for m in TOKEN.finditer(text) if told else ():
         own = key_of(m.group()) if m.end() - m.start() >= 6 else None
         if own not in told:
             continue
+        while passed < len(wide) and wide[passed][1] <= m.start():
+            passed += 1
+        if passed < len(wide) and wide[passed][0] < m.end():
+            continue
         while at < len(fixed) and fixed[at][0] < m.end():
             reach.append(fixed[at])
             at += 1
         reach = [x for x in reach if x[1] > m.start()]
         nodes.append((m.start(), m.end(), max((x[2] for x in reach), default=-1), own))
-    return good, nodes
+    return good, sorted(nodes)
 
 
 def links(nodes: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int]]:
@@ -150,6 +204,11 @@ def learn(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROW
                     if HINT.search(m.group()):
                         x.append(features(m.group()))
                         y.append(next((k for a, b, k in spans if a < m.end() and m.start() < b), 0))
+                # Without its country's prefix, a phone number shows the form that the pattern misses; other long numbers show what is none.
+                for start, end, label in [(a, b, k) for a, b, k in spans if k == 4] + [(a, b, 0) for a, b, k, _ in nodes if good and k < 0 and " " in text[a:b]]:
+                    if own := COUNTRY.sub("", text[start:end]):
+                        x.append(features(own))
+                        y.append(label)
                 for i, j, kind in links(nodes):
                     if nodes[i][2] >= 0 and nodes[j][2] >= 0:
                         pairs[kind, nodes[i][2], nodes[j][2]] += 1

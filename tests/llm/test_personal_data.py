@@ -50,6 +50,18 @@ def test_repeated_mentions_get_labels(spark):
     assert pd_.find_personal_data(rows.limit(0)).count() == 0
 
 
+def test_numbers_in_short_groups_and_without_a_prefix(spark):
+    base = [f"Call +1 (578) 555-{i:04d} in 2024 or +44 20 7946 {i:04d} at 3.14" for i in range(60)]
+    texts = ["Call +44 20 7946 0958 now, later 020 7946 0958 again", "+33 1 23 45 67 89, in 2024 01 23 45 67 89.", "Paid by 4111 1111 1111 1111, that is 1111 1111, in 2024",
+             "No prefix: (578) 555-6437 is all"]
+    rows = spark.createDataFrame([*enumerate(texts + base)], "doc_id long, text string")
+    got = {r.doc_id: [(texts[r.doc_id][s.start:s.end], s.kind, s.base) for s in r.spans] for r in pd_.find_personal_data(rows).collect() if r.doc_id < 4}
+    assert got[0] == [("+44 20 7946 0958", "phone", True), ("020 7946 0958", "phone", False)]
+    assert got[1] == [("+33 1 23 45 67 89", "phone", True), ("01 23 45 67 89", "phone", False)]
+    assert got[2] == [("4111 1111 1111 1111", "card", True), ("1111 1111", "card", False)]
+    assert got[3] == [("(578) 555-6437", "phone", False)]
+
+
 def test_stored_documents(spark, small):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     got = pd_.private_spans(spark, small).collect()
