@@ -1,11 +1,12 @@
-"""Removing passages that occur more than once, by seed and extend.
+"""Removing passages that occur more than once, by anchors and classes of equal windows.
 
 Anchors are short runs of words picked by winnowing, so every window of the
-threshold length holds one and equal windows hold the same. Documents are joined
-on anchors that occur twice; from there matches are extended to both sides as far
-as whole windows agree, and the windows that repeat together form the maximal
-repeats. Matches are counted by class, so a passage that thousands of documents
-share costs one row an occurrence and never a pair. Of texts that are equal as a whole, one
+threshold length holds one and equal windows hold the same. Only windows whose anchor
+occurs twice are hashed as a whole; those with equal hashes form a class, and every
+word in a class of two or more goes. This stands in for extending matches between
+pairs of occurrences: the windows that repeat cover the same words as the maximal
+repeats would. A passage that thousands of documents share costs one row a window
+and occurrence, and never a pair. Of texts that are equal as a whole, one
 is matched with the others.
 """
 
