@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,27 +28,32 @@ ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 WORD = re.compile(r"\s*\S+(?:\r\s*\S*)*|\s+")
 
 
-def inner_tokens(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """The tokens of each side that don't end a group, by index; ``a`` and ``b`` are ascending end offsets with the same last one."""
+def inner_tokens(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    """The tokens of each side that don't end a group, by index; ``a`` and ``b`` are ascending end offsets (int64) with the same last one."""
     inner_a, inner_b, i, shift = [], [], 0, 0
+    ends_a, ends_b, raw_a, raw_b, size = memoryview(a), memoryview(b), a.tobytes(), b.tobytes(), 8
     while i < len(a):
-        leap = 1
-        while i < len(a) and a[i:i + leap] == b[i + shift:i + shift + leap]:
-            i, leap = i + leap, 2 * leap
-        while leap > 1:
+        at, other, leap = size * i, size * (i + shift), 4 * size
+        while at < len(raw_a) and raw_a[at:at + leap] == raw_b[other:other + leap]:
+            at, other, leap = at + leap, other + leap, 2 * leap
+        while leap > size:
             leap //= 2
-            if a[i:i + leap] == b[i + shift:i + shift + leap]:
-                i += leap
+            if raw_a[at:at + leap] == raw_b[other:other + leap]:
+                at, other = at + leap, other + leap
+        i = at // size
         if i >= len(a):
             break
         j = i + shift
-        while a[i] != b[j]:
-            if a[i] < b[j]:
+        x, y = ends_a[i], ends_b[j]
+        while x != y:
+            if x < y:
                 inner_a.append(i)
                 i += 1
+                x = ends_a[i]
             else:
                 inner_b.append(j)
                 j += 1
+                y = ends_b[j]
         shift = j - i
     return inner_a, inner_b
 
@@ -61,23 +66,25 @@ def _byte_level() -> dict[int, int]:
 
 
 class ByteTokens:
-    """A byte-level vocabulary of the tokenizers library; special tokens in a text are plain text."""
+    """A byte-level vocabulary whose ids follow the order of its merges; special tokens in a text are plain text."""
+
+    #: What such vocabularies never join: contractions, letters, digits and other signs, each with a space before it, and white space.
+    PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.model, to_byte = Tokenizer.from_file(path), _byte_level()
-        self.model.encode_special_tokens = True
-        self.bytes = [bytes(to_byte.get(ord(c), 0x3F) for c in self.model.id_to_token(k)) for k in range(self.model.get_vocab_size())]
+        model, to_byte = Tokenizer.from_file(path), _byte_level()
+        special = {k for k, token in model.get_added_tokens_decoder().items() if token.special}
+        self.bytes = [b"" if k in special else bytes(to_byte[ord(c)] for c in model.id_to_token(k)) for k in range(model.get_vocab_size())]
         self.sizes = np.array(list(map(len, self.bytes)))
+        self.model = Encoding("own", pat_str=self.PARTS, mergeable_ranks={x: k for k, x in enumerate(self.bytes) if k not in special}, special_tokens={})
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word; words are cut so that a text of many in a row has the same tokens."""
-        ids = self.model.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
-        ends = np.cumsum([len(w.encode()) for w in words])
-        cuts = [0, *np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right").tolist()]
-        return [ids[x:y] for x, y in zip(cuts, cuts[1:])]
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of ``words`` in a row, and how many come before the end of each; words are cut where no token can span."""
+        ids = np.array(self.model.encode_ordinary("".join(words)), "<u4")
+        return ids, np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in words]), "right")
 
 
 class PieceTokens:
@@ -94,17 +101,18 @@ class PieceTokens:
     def _bytes(piece: str) -> bytes:
         return bytes.fromhex(piece[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word; the space that the model adds stands for the word's own, or goes with a letter before the word."""
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As above; the space that the model adds stands for the word's own, or goes with a letter put before the word."""
         own = [w[0] == " " < w for w in words]
         found = self.model.encode([w[1:] if has else "a" + w for w, has in zip(words, own)], num_threads=1)
-        return [ids if has else ids[1:] for ids, has in zip(found, own)]
+        found = [ids if has else ids[1:] for ids, has in zip(found, own)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.cumsum(list(map(len, found)))
 
 
 class WordPairs(dict):
     """For words with the white space before them: the ids of both vocabularies as little-endian bytes, or None where either loses a byte."""
 
-    def __init__(self, a: ByteTokens, b: PieceTokens, most: int = 400_000):
+    def __init__(self, a: ByteTokens, b: PieceTokens, most: int = 600_000):
         super().__init__()
         self.a, self.b, self.most = a, b, most
 
@@ -116,20 +124,32 @@ class WordPairs(dict):
         # White space that ends a text would join the word after it.
         for part in ([w for w in new if not w[-1].isspace()], *([w] for w in new if w[-1].isspace())):
             if part:
-                self.update(zip(part, map(self._pair, part, self.a.encode(part), self.b.encode(part))))
-
-    def _pair(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, bytes] | None:
-        same = b"".join([self.a.bytes[k] for k in a]) == b"".join([self.b.bytes[k] for k in b]) == word.encode()
-        return (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text; none if it is null or empty, or if a vocabulary can't spell it."""
-        words = WORD.findall(" " + text) if text else []
-        self.learn(set(words))
-        pairs = [self[w] for w in words]
-        if None in pairs:
-            pairs = []
-        return tuple(np.frombuffer(b"".join([p[side] for p in pairs]), "<u4") for side in (0, 1))
+                self._add(part)
+
+    def _add(self, words: list[str]) -> None:
+        sides, spelt = [], "".join(words).encode()
+        for side in (self.a, self.b):
+            ids, cuts = side.encode(words)
+            if b"".join([side.bytes[k] for k in ids.tolist()]) != spelt:
+                if len(words) == 1:
+                    self[words[0]] = None
+                else:
+                    for half in (words[:len(words) // 2], words[len(words) // 2:]):
+                        self._add(half)
+                return
+            raw, cuts = ids.tobytes(), (4 * cuts).tolist()
+            sides.append([raw[x:y] for x, y in zip([0, *cuts], cuts)])
+        self.update(zip(words, zip(*sides)))
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each text; none if it is null or empty, or if a vocabulary can't spell it."""
+        words = [WORD.findall(" " + text) if text else [] for text in texts]
+        self.learn(set().union(*words))
+        for own in words:
+            pairs = [self[w] for w in own]
+            if None in pairs:
+                pairs = []
+            yield np.frombuffer(b"".join([a for a, _ in pairs]), "<u4"), np.frombuffer(b"".join([b for _, b in pairs]), "<u4")
 
 
 def align(docs: DataFrame, byte_path: str, piece_path: str, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,9 +167,8 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, folder: str, id_col:
         small = ["<u2" if len(x.bytes) <= 1 << 16 else "<u4" for x in (pairs.a, pairs.b)]
         for batch in slices(batches, 64):
             rows = []
-            for text in batch.column(1):
-                a, b = pairs.encode(text.as_py())
-                inner = inner_tokens(np.cumsum(pairs.a.sizes[a]).tolist(), np.cumsum(pairs.b.sizes[b]).tolist())
+            for a, b in pairs.encode(batch.column(1).to_pylist()):
+                inner = inner_tokens(np.cumsum(pairs.a.sizes[a]), np.cumsum(pairs.b.sizes[b]))
                 rows.append([a.astype(small[0]).tobytes(), b.astype(small[1]).tobytes(), *(np.array(x, "<u4").tobytes() for x in inner)])
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.binary()) for x in zip(*rows))], ["doc_id", "a", "b", "inner_a", "inner_b"])
 

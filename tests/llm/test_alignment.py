@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -23,8 +24,8 @@ def test_inner_tokens_are_those_without_a_partner():
     for _ in range(3000):
         last = pick.randint(1, 60)
         a, b = (sorted({last, *pick.choices(range(1, last + 1), k=pick.randint(0, last * 2))}) for _ in range(2))
-        assert inner_tokens(a, b) == ([i for i, x in enumerate(a) if x not in b], [j for j, x in enumerate(b) if x not in a])
-    assert inner_tokens([], []) == ([], [])
+        assert inner_tokens(np.array(a), np.array(b)) == ([i for i, x in enumerate(a) if x not in b], [j for j, x in enumerate(b) if x not in a])
+    assert inner_tokens(np.array([], int), np.array([], int)) == ([], [])
 
 
 def _whole(text):
@@ -40,7 +41,7 @@ def test_ids_of_words_equal_those_of_whole_texts():
              "​", "\0", "日本", "don't", "<|endoftext|>", "</s>", "<0x0A>", "\U0001f600", "﻿"]
     for _ in range(5000):
         text = "".join(pick.choices(parts, k=pick.randint(1, 14)))
-        a, b = pairs.encode(text)
+        (a, b), = pairs.encode([text])
         assert (a.tolist(), b.tolist()) == _whole(text), repr(text)
 
 
