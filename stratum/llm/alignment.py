@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.common import documents, slices
+from stratum.llm.common import documents, saved, slices
 from stratum.session import run_dir
 
 TOKENS = "doc_id long, a binary, b binary, inner_a binary, inner_b binary"
@@ -190,9 +190,7 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, folder: str, id_col:
 
     sides = ByteTokens(byte_path), PieceTokens(piece_path)
     sizes = [len(x.bytes) for x in sides]
-    (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(tokenise, TOKENS)
-     .write.option("compression", "zstd").parquet(f"{folder}/tokens"))
-    tokens = docs.sparkSession.read.schema(TOKENS).parquet(f"{folder}/tokens")
+    tokens = saved(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(tokenise, TOKENS), f"{folder}/tokens", compression="zstd")
     # Of two tokens that end together one ends with the other, so the vocabularies bound the number of pairs (under a million here).
     counts = tokens.mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).orderBy("link").toArrow()
     known = docs.sparkSession.sparkContext.broadcast(tuple(counts[c].to_numpy() for c in ("link", "n")))

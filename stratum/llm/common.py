@@ -13,9 +13,9 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as Parquet under ``path`` and reads it back, which cuts its lineage."""
-    df.write.parquet(path)
+def saved(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """Writes ``df`` as Parquet under ``path`` and reads it back, which cuts its lineage; ``options`` are the writer's."""
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
