@@ -31,7 +31,7 @@ def coordinate(col: Column, kind: T.DataType) -> Column:
 
 
 def _points(docs: DataFrame, shards: int, dims: list[str], folder: str, id_col: str, text_col: str) -> DataFrame:
-    """One narrow row per document: its size, where it lies in each dimension, and its place among documents at one spot.
+    """One narrow row per document: its size, where it lies in each dimension, its place among documents at one spot, and shard 0.
 
     Documents with equal texts share the coordinates and place of the one with the smallest id, so no cut parts
     them. Groups that are too heavy for this are left as single documents; there can be only few of them.
@@ -50,7 +50,7 @@ def _points(docs: DataFrame, shards: int, dims: list[str], folder: str, id_col:
     single = rows.join(apart, "text", "left_semi").withColumn("place", F.xxhash64("text", "doc_id"))
     rest = (rows.join(apart, "text", "left_anti").join(groups.where("not heavy").select("text", "own"), "text", "left")
             .withColumn("at", F.coalesce("own", "at")).drop("own").withColumn("place", F.xxhash64("text")))
-    return saved(single.unionByName(rest).withColumn("place", F.shiftrightunsigned("place", 1)).drop("bytes", "text"), f"{folder}/points")
+    return saved(single.unionByName(rest).withColumn("place", F.shiftrightunsigned("place", 1)).drop("bytes", "text").withColumn("shard", F.lit(0)), f"{folder}/points")
 
 
 def _cuts(points: DataFrame, nodes: dict[int, int], widths: list[int]) -> DataFrame:
@@ -95,7 +95,7 @@ def shard(docs: DataFrame, shards: int, dims: list[str], folder: str, id_col: st
     empty; null ids and repeated rows are dealt like any others. With fewer documents than shards, some shards stay empty.
     ``folder`` takes the intermediate tables. For shards of about ``b`` bytes, ask for the total size divided by ``b``.
     """
-    points = _points(docs, shards, dims, folder, id_col, text_col).withColumn("shard", F.lit(0))
+    points = _points(docs, shards, dims, folder, id_col, text_col)
     spans = points.agg(*[(F.max(F.col("at")[d]) - F.min(F.col("at")[d])).alias(str(d)) for d in range(len(dims))]).first()
     nodes, level = {0: shards}, 0
     while spans[0] is not None and any(k > 1 for k in nodes.values()):
