@@ -66,7 +66,8 @@ def read_legacy_dates(
     )
 
 
-def _fs_and_path(spark: SparkSession, ref: str):
+def hadoop_path(spark: SparkSession, ref: str):
+    """The file system that holds ``ref``, and its path there."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(ref)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -74,7 +75,7 @@ def _fs_and_path(spark: SparkSession, ref: str):
 
 
 def path_exists(spark: SparkSession, ref: str) -> bool:
-    fs, hpath = _fs_and_path(spark, ref)
+    fs, hpath = hadoop_path(spark, ref)
     return bool(fs.exists(hpath))
 
 
@@ -88,7 +89,7 @@ def stored_partition_columns(spark: SparkSession, ref: str) -> list[str]:
     """Partition columns of a stored table: catalog metadata, or ``col=value`` folders."""
     if not is_path(ref):
         return [c.name for c in spark.catalog.listColumns(ref) if c.isPartition]
-    fs, hpath = _fs_and_path(spark, ref)
+    fs, hpath = hadoop_path(spark, ref)
     cols: list[str] = []
     while True:
         if not fs.getFileStatus(hpath).isDirectory():
@@ -101,7 +102,7 @@ def stored_partition_columns(spark: SparkSession, ref: str) -> list[str]:
 
 
 def _qualified(spark: SparkSession, ref: str) -> str:
-    fs, hpath = _fs_and_path(spark, ref)
+    fs, hpath = hadoop_path(spark, ref)
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
@@ -121,7 +122,7 @@ def reads_from(spark: SparkSession, df: DataFrame, ref: str) -> bool:
 
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """Names of the tables stored under ``root`` as ``<name>.parquet``."""
-    fs, hpath = _fs_and_path(spark, root)
+    fs, hpath = hadoop_path(spark, root)
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
     return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
 
@@ -138,7 +139,7 @@ def write_overwrite(
     Refuses to overwrite a location the plan itself reads, since that would
     delete the input before it is read.
     """
-    if is_path(ref) and reads_from(df.sparkSession, df, ref):
+    if is_path(ref) and path_exists(df.sparkSession, ref) and reads_from(df.sparkSession, df, ref):
         raise ValueError(f"refusing to overwrite {ref}: the plan reads from it; write elsewhere")
     writer = df.write.mode("overwrite").format(fmt)
     if overwrite_schema:
