@@ -71,6 +71,27 @@ WHERE watermark IS NOT NULL AND window_start + INTERVAL 5 MINUTE <= watermark
 """
 
 
+def _bad_field_sql(name: str) -> str:
+    value = f"""'$."{name}"'"""
+    read = (f"json_type(j, {value}) = 'VARCHAR'" if f"{name} string" in W.PAYLOAD_SCHEMA else
+            f"json_type(j, {value}) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, {value}) AS INTEGER) IS NOT NULL")
+    return f"CASE WHEN json_type(j, {value}) <> 'NULL' AND NOT ({read}) THEN '{name}' END"
+
+
+# Reference SQL (DuckDB) for the messages that can't be read in full.
+REJECTS_SQL = f"""
+WITH obj AS (
+  SELECT *, CASE WHEN json_valid(TRY(decode(body))) AND json_type(TRY(decode(body))::JSON) = 'OBJECT' THEN decode(body)::JSON END AS j
+  FROM weather_messages
+), bad AS (
+  SELECT *, list_filter([{", ".join(map(_bad_field_sql, sorted(W.PAYLOAD_FIELDS)))}], lambda x: x IS NOT NULL) AS fields FROM obj
+)
+SELECT partition, sequence_number, enqueued_time, body, CASE WHEN j IS NULL THEN 'no_object' ELSE 'bad_value' END AS reason,
+       CASE WHEN j IS NOT NULL THEN array_to_string(fields, ',') END AS bad_fields
+FROM bad WHERE j IS NULL OR len(fields) > 0
+"""
+
+
 # Reference SQL (DuckDB) for the consumed topic: every stored message under the default topic.
 BROKER_TOPIC_CONSUME_SQL = """
 SELECT 'weather' AS topic, partition, sequence_number AS "offset", enqueued_time AS "timestamp", body AS value
@@ -120,6 +141,17 @@ def silver_parse(spark: SparkSession, root: str, out: str | None = None) -> Data
     return spark.read.parquet(f"{out}/silver")
 
 
+def rejects(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the messages that silver can't read in full into a dead-letter table with its own checkpoint; returns that table.
+
+    With the same ``out`` a later run goes on after the last message judged.
+    """
+    out = out or run_dir(spark, "weather_rejects")
+    stream = W.read_table_stream(spark, table_path(root, MESSAGES), MESSAGES_SCHEMA, max_files_per_trigger)
+    W.run_to_end(W.write_stream(W.to_rejects(stream), f"{out}/rejects", f"{out}/_checkpoints/rejects"))
+    return spark.read.parquet(f"{out}/rejects")
+
+
 def gold_window_averages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Runs the three layers as streams and returns the gold table."""
     return medallion_run(spark, root, out)

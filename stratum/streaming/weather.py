@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stratum.functions.json import parse_json
+from stratum.functions.json import parse_json, unreadable_fields
 from stratum.session import conf
 
 # Payload of a weather message, in message order.
@@ -55,6 +55,18 @@ def to_silver(bronze: DataFrame, schema: StructType | str = PAYLOAD_SCHEMA, time
     return parsed.select("payload.*", "timestamp")
 
 
+def to_rejects(messages: DataFrame, schema: StructType | str = PAYLOAD_SCHEMA) -> DataFrame:
+    """Messages that :func:`to_silver` can't read in full, unchanged, with the ``reason`` and the ``bad_fields``.
+
+    ``no_object``: the body isn't one JSON object. ``bad_value``: these fields, joined by commas, hold a value of another
+    type. Missing fields, JSON nulls and further fields are no fault.
+    """
+    wrong = messages.withColumn("_bad", unreadable_fields("body", schema)).where("_bad is null or size(_bad) > 0")
+    return wrong.select("partition", "sequence_number", "enqueued_time", "body",
+                        F.when(F.col("_bad").isNull(), "no_object").otherwise("bad_value").alias("reason"),
+                        F.array_join("_bad", ",").alias("bad_fields"))
+
+
 def window_averages(
     silver: DataFrame,
     time_col: str = "timestamp",

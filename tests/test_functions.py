@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.functions.json import parse_json
+from stratum.functions.json import parse_json, unreadable_fields
 from stratum.functions.dates import (
     OTHER_DATE_DEFAULT,
     batch_timestamp,
@@ -100,6 +100,15 @@ def test_json_takes_one_object_and_values_of_the_right_type(spark):
     # Made-up bodies, some malformed on purpose.
     bodies = {'{"a": 1, "s": "x"}': (1.0, "x"), '{"a": "q", "s": "x"}': (None, "x"), '{"a": 1, "s": 12}': (1.0, None),
               '{"a": 1} tail': (None, None), '{"a": 1}{"a": 2}': (None, None), '{"a": 1}, {"a": 2}': (None, None),
+              '{"a": 1}] tail': (None, None), '{"a": 1}] {"a": 2}': (None, None), '{"a": 1}} {': (None, None), '{"a": 1, "s": "}]"}': (1.0, "}]"),
               "{'a': 1}": (None, None), "": (None, None), "7": (None, None), ' {"a": 1, "s": null} ': (1.0, None)}
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r.body: (r.a, r.s) for r in df.select("body", parse_json("body", "a double, s string").alias("p")).select("body", "p.*").collect()} == bodies
+
+
+def test_json_names_the_fields_it_cannot_read(spark):
+    # Made-up bodies, some malformed on purpose.
+    bodies = {'{"s": 1, "a": "1", "x": 2}': ["a", "s"], '{"a": null}': [], "{}": [], '{"a": 2.5, "s": "x"}': ["a"], '{"a": 3000000000}': ["a"],
+              "null": None, "": None, None: None, '{"a": 1': None, "[{}]": None, '{"A": "x"}': []}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", unreadable_fields("body", "s string, a int").alias("bad"))
+    assert {r.body: r.bad for r in df.collect()} == bodies

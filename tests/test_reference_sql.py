@@ -6,6 +6,7 @@ from oracle import compare, duck_connection
 from stratum.plans import control_jobs as C
 from stratum.plans import history_jobs as H
 from stratum.plans import load_jobs as L
+from stratum.plans import reports as R
 from stratum.plans import skew_jobs as S
 from stratum.plans import storage_jobs as G
 from stratum.plans import warehouse_jobs as J
@@ -33,6 +34,9 @@ CASES = {
     "calendar_rekey": (J.calendar_rekey, J.CALENDAR_REKEY_SQL),
     "invoice_date_rekey": (J.invoice_date_rekey, J.INVOICE_DATE_REKEY_SQL),
     "history_integrity_report": (J.history_integrity_report, J.HISTORY_INTEGRITY_REPORT_SQL),
+    "po_backlog_history": (R.po_backlog_history, R.ORDER_BACKLOG_SQL),
+    "weekly_sales_margin": (R.weekly_sales_margin, R.WEEKLY_SALES_MARGIN_SQL),
+    "weather_rejects": (W.rejects, W.REJECTS_SQL),
     "raw_keyed_merge": (H.raw_keyed_merge, H.RAW_KEYED_MERGE_SQL),
     "merge_change_counts": (H.merge_change_counts, H.MERGE_CHANGE_COUNTS_SQL),
     "invoice_batch_slice": (H.invoice_batch_slice, H.INVOICE_BATCH_SLICE_SQL),
