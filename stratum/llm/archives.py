@@ -136,7 +136,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return archives.select("path").repartition("path").mapInArrow(run, CHUNKS)
+    # A given number keeps Spark from merging the short list into one task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(run, CHUNKS)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -96,9 +96,9 @@ def land(chances: list[float], sizes: list[int]) -> list[float]:
 def _settler(tier: int, last: bool, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Settles the chances of one group, the largest documents first, so that small ones are left over."""
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
+        rows = rows.sort_values(["size", "key"], ascending=[False, True], kind="stable")
         first = rows.iloc[0]
-        pick = random.Random(zlib.crc32(f"{seed} {tier} {first.source} {first.doc_id}".encode()))
+        pick = random.Random(zlib.crc32(f"{seed} {tier} {first.source} {first.key}".encode()))
         sizes = rows["size"].tolist()
         chances = flight(rows["chance"].tolist(), sizes, pick)
         return rows.assign(chance=land(chances, sizes) if last else chances)
@@ -107,7 +107,8 @@ def _settler(tier: int, last: bool, seed: int) -> Callable[[pd.DataFrame], pd.Da
 
 
 def balanced_sample(units: DataFrame, folder: str, group_rows: int = 4096, seed: int = 0) -> DataFrame:
-    """``units`` with ``chance`` settled to 0 or 1; columns: ``doc_id``, ``source``, ``size``, ``n_docs`` (rows of the source), ``chance``.
+    """``units`` with ``chance`` settled to 0 or 1; columns: ``key`` (a number that spreads rows over groups), ``doc_id`` (text), ``source``, ``size``,
+    ``n_docs`` (rows of the source) and ``chance``.
 
     Equal input gives an equal sample.
     """
@@ -117,7 +118,7 @@ def balanced_sample(units: DataFrame, folder: str, group_rows: int = 4096, seed:
         last = most <= group_rows
 
         groups = F.greatest(F.lit(1), F.ceil(F.col("n_docs") / group_rows))
-        group = F.pmod(F.xxhash64("doc_id", F.lit(tier)), groups)
+        group = F.pmod(F.xxhash64("key", F.lit(tier)), groups)
         done = saved(units.groupBy("source", group.alias("group")).applyInPandas(_settler(tier, last, seed), schema), f"{folder}/tier-{tier}")
         if last:
             return _all([*settled, done])
@@ -142,7 +143,8 @@ def mix(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "t
     A null or empty text has size 0 and adds no words. A null source is a source of its own, the last.
     Rows that repeat an id count as documents of their own. ``folder`` takes the intermediate tables.
     """
-    sizes = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+    key = F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.monotonically_increasing_id().cast("string")))
+    sizes = saved(docs.select(key.alias("key"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                               F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size")), f"{folder}/sizes")
     targets = saved(source_targets(sizes, weights, most), f"{folder}/targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -150,9 +152,10 @@ def mix(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "t
     wanted = wanted.select(F.col("source").alias("of"), "source_size", "n_docs", "target", "whole",
                            F.greatest(F.lit(0.0), F.col("ratio") - F.col("whole")).alias("chance"))
     same = F.col("source").eqNullSafe(F.col("of"))
-    units = sizes.join(wanted, same).select("doc_id", "source", "size", "n_docs", "chance")
+    # As text, a null among the ids leaves the others exact.
+    units = sizes.join(wanted, same).select("key", F.col("doc_id").cast("string"), "source", "size", "n_docs", "chance")
     chosen = balanced_sample(units, folder)
-    return (chosen.select("doc_id", "source", "size", F.col("chance").alias("once")).join(wanted, same)
+    return (chosen.select(F.col("doc_id").cast(sizes.schema["doc_id"].dataType), "source", "size", F.col("chance").alias("once")).join(wanted, same)
             .withColumn("copies", (F.col("whole") + F.col("once")).cast("int"))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 

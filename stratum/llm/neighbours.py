@@ -18,19 +18,37 @@ from pyspark.sql import functions as F
 from stratum.llm.common import saved
 from stratum.session import run_dir
 
-SHARD_ROWS = 4096
+#: Every query searches every shard, so these should be as large as an executor's memory allows.
+SHARD_ROWS = 1 << 14
+ENTRIES = 256
 DEGREE = 24
 BEAM = 64
 RELAX = 1.2
 
 
-def walk(vectors: np.ndarray, links: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` nearest vectors that greedy searches from ``start`` meet, nearest first, with squared distances (-1 and inf: none)."""
-    n, rows = len(queries), np.arange(len(queries))
-    ids, far = np.full((n, beam), -1), np.full((n, beam), np.inf, np.float32)
+def spread(vectors: np.ndarray, most: int = ENTRIES) -> np.ndarray:
+    """Vectors that lie far apart: the one nearest the centre, then again and again the one farthest from all chosen ones.
+
+    Groups of vectors that are well apart from each other get one each, as long as there are no more than ``most``.
+    """
+    chosen = [int(((vectors - vectors.mean(0)) ** 2).sum(1).argmin())]
+    far = ((vectors - vectors[chosen[0]]) ** 2).sum(1)
+    while len(chosen) < most and far.max() > 0:
+        chosen.append(int(far.argmax()))
+        far = np.minimum(far, ((vectors - vectors[chosen[-1]]) ** 2).sum(1))
+    return np.array(chosen)
+
+
+def walk(vectors: np.ndarray, links: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` nearest vectors that greedy searches from the nearest ``entries`` meet, nearest first, with squared distances (-1 and inf: none)."""
+    n, rows, first = len(queries), np.arange(len(queries)), min(8, beam, len(entries))
+    ids, far = np.full((n, beam), -1), np.full((n, beam), np.inf, queries.dtype)
     seen, done = np.zeros((n, len(vectors) + 1), bool), np.ones((n, beam), bool)
-    ids[:, 0], done[:, 0], seen[:, start], seen[:, -1] = start, False, True, True
-    far[:, 0] = ((queries - vectors[start]) ** 2).sum(1)
+    place = vectors[entries]
+    near = np.argpartition((place ** 2).sum(1) - 2 * queries @ place.T, first - 1, 1)[:, :first]
+    ids[:, :first], done[:, :first], seen[:, -1] = entries[near], False, True
+    seen[rows[:, None], ids[:, :first]] = True
+    far[:, :first] = ((queries[:, None] - place[near]) ** 2).sum(2)
     while len(rows):
         at = np.where(done[rows], np.inf, far[rows]).argmin(1)
         going = ~done[rows, at]
@@ -72,16 +90,16 @@ def prune(vectors: np.ndarray, nodes: np.ndarray, options: np.ndarray, degree: i
     return out
 
 
-def build(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: float = RELAX, seed: int = 0, batch: int = 256) -> tuple[np.ndarray, int]:
-    """Links of every vector (-1: none) and the vector where searches start."""
+def build(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: float = RELAX, seed: int = 0, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every vector (-1: none), and the vectors where searches start, from which every other can be reached."""
     n, rng = len(vectors), np.random.default_rng(seed)
     links = np.full((n, 2 * degree), -1)
     links[:, :8] = rng.integers(0, n, (n, 8))
-    start = int(((vectors - vectors.mean(0)) ** 2).sum(1).argmin())
+    entries = spread(vectors)
     order = rng.permutation(n)
     for at in range(0, n, batch):
         nodes = order[at:at + batch]
-        found, _ = walk(vectors, links, start, vectors[nodes], beam)
+        found, _ = walk(vectors, links, entries, vectors[nodes], beam)
         links[nodes] = -1
         links[nodes, :degree] = prune(vectors, nodes, found, degree, relax)
         to, source = links[nodes].ravel(), np.repeat(nodes, links.shape[1])
@@ -95,7 +113,21 @@ def build(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: fl
                 links[node, :degree] = kept
             else:
                 links[node, free[:len(new)]] = new
-    return links, start
+    reached, new = np.zeros(n, bool), entries
+    while not reached.all():
+        while len(new):
+            reached[new] = True
+            near = np.unique(links[new])
+            new = near[(near >= 0) & ~reached[near]]
+        if len(lost := np.flatnonzero(~reached)):
+            new = lost[:1]
+            entries = np.append(entries, new)
+    return links, entries
+
+
+def _precision(*vectors: np.ndarray) -> type:
+    """Single precision, unless squares of the values might leave its range."""
+    return np.float32 if all(1e-12 < np.abs(x).max(initial=1) < 1e15 for x in vectors) else np.float64
 
 
 def _matrix(data: bytes, width: int, kind: type) -> np.ndarray:
@@ -118,7 +150,7 @@ def nearest(rows: DataFrame, queries: DataFrame, folder: str, id_col: str = "vec
                 .where(F.col("id").isNotNull() & ~F.coalesce(F.exists(v, bad), F.lit(True)) & F.exists(v, lambda x: x != 0))
                 .withColumn("width", F.size("v")))
 
-    first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
+    first = F.dense_rank().over(Window.partitionBy("v").orderBy("id"))
     points = saved(valid(rows).withColumn("first", first).where(F.col("first") <= k + 1)
                    .groupBy("width", "v").agg(F.array_sort(F.collect_set("id")).alias("ids")), f"{folder}/points")
     shards = F.ceil(F.count("*") / shard_rows).cast("int")
@@ -128,13 +160,13 @@ def nearest(rows: DataFrame, queries: DataFrame, folder: str, id_col: str = "vec
         width = table["width"][0].as_py()
         exact = table["v"].combine_chunks().values.to_numpy().reshape(-1, width)
         ids = table["ids"].combine_chunks()
-        links, start = build(np.ascontiguousarray(exact, np.float32))
-        return pa.table({"width": [width], "shard": [table["shard"][0].as_py()], "start": [start], "vectors": [exact.tobytes()],
+        links, entries = build(np.ascontiguousarray(exact, _precision(exact)))
+        return pa.table({"width": [width], "shard": [table["shard"][0].as_py()], "entries": [entries.astype(np.int32).tobytes()], "vectors": [exact.tobytes()],
                          "links": [links.astype(np.int32).tobytes()], "ids": [ids.to_pylist()]},
-                        pa.schema({"width": pa.int32(), "shard": pa.int32(), "start": pa.int32(), "vectors": pa.binary(), "links": pa.binary(), "ids": pa.list_(pa.list_(pa.int64()))}))
+                        pa.schema({"width": pa.int32(), "shard": pa.int32(), "entries": pa.binary(), "vectors": pa.binary(), "links": pa.binary(), "ids": pa.list_(pa.list_(pa.int64()))}))
 
     graphs = saved(points.join(sizes, "width").select("width", F.pmod(F.xxhash64("v"), "shards").cast("int").alias("shard"), "v", "ids").groupBy("width", "shard")
-                   .applyInArrow(index, "width int, shard int, start int, vectors binary, links binary, ids array<array<long>>"), f"{folder}/graphs")
+                   .applyInArrow(index, "width int, shard int, entries binary, vectors binary, links binary, ids array<array<long>>"), f"{folder}/graphs")
 
     def block(table: pa.Table) -> pa.Table:
         return pa.table({"width": table["width"][:1], "query_ids": [table["id"].to_pylist()],
@@ -150,7 +182,8 @@ def nearest(rows: DataFrame, queries: DataFrame, folder: str, id_col: str = "vec
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
             exact, own = _matrix(row["vectors"], row["width"], float), _matrix(row["queries"], row["width"], float)
             links = _matrix(row["links"], 2 * DEGREE, np.int32)
-            found, _ = walk(exact.astype(np.float32), links, row["start"], own.astype(np.float32), max(beam, 2 * k))
+            entries, kind = np.frombuffer(row["entries"], np.int32), _precision(exact, own)
+            found, _ = walk(exact.astype(kind), links, entries, own.astype(kind), max(beam, 2 * k))
             out = []
             for query, vector, near in zip(row["query_ids"], own, found[:, :2 * k]):
                 near = near[near >= 0]
@@ -160,7 +193,7 @@ def nearest(rows: DataFrame, queries: DataFrame, folder: str, id_col: str = "vec
             columns = zip(*out) if out else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
-    hits = visits.select("width", "start", "vectors", "links", "ids", "query_ids", "queries").mapInArrow(search, "query_id long, vec_id long, score double")
+    hits = visits.select("width", "entries", "vectors", "links", "ids", "query_ids", "queries").mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

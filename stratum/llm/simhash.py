@@ -71,14 +71,16 @@ def near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
 
     ASCII letters are compared in lower case. A text without words (a null text
     too) has fingerprint zero and links like any other; one with fewer words than a shingle is
-    one shingle. Null ids share their fingerprint's component but never name one that
+    one shingle. Rows with a null id link others like any row, but never name a component that
     has another id. ``folder`` takes the intermediate tables.
     """
     marks = saved(fingerprints(docs, id_col, text_col, shingle_words), f"{folder}/fingerprints")
-    nodes = saved(marks.groupBy("fp").agg(F.min("doc_id").alias("node")), f"{folder}/nodes")
-    roots = least_reachable(near_links(nodes.where("node is not null"), distance), folder)
-    classes = nodes.join(roots.withColumnRenamed("a", "node"), "node", "left").select("fp", F.coalesce("b", "node").alias("component_id"))
-    return marks.join(classes, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    nodes = saved(marks.groupBy("fp").agg(F.min("doc_id").alias("least")), f"{folder}/nodes")
+    roots = least_reachable(near_links(nodes.select("fp", F.col("fp").alias("node")), distance), folder)
+    classes = saved(nodes.join(roots.withColumnRenamed("a", "fp"), "fp", "left").select("fp", "least", F.coalesce("b", "fp").alias("root")), f"{folder}/classes")
+    named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
+    found = marks.join(classes.select("fp", "root").join(named, "root"), "fp")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_many_groups_settle_in_tiers(spark, scratch):
 
     from stratum.llm.mixing import balanced_sample
 
-    units = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), (F.col("id") % 97).alias("size"), F.lit(2000).cast("long").alias("n_docs"), F.lit(0.25).alias("chance"))
+    units = spark.range(2000).select(F.col("id").alias("key"), F.col("id").alias("doc_id"), F.lit("s").alias("source"), (F.col("id") % 97).alias("size"), F.lit(2000).cast("long").alias("n_docs"), F.lit(0.25).alias("chance"))
     got = balanced_sample(units, scratch, group_rows=64).agg(F.count("*"), F.sum("chance"), F.sum(F.col("chance") * F.col("size"))).first()
     assert got[0] == 2000 and abs(got[1] - 500) <= 2 and abs(got[2] - 0.25 * sum(i % 97 for i in range(2000))) < 60
 
@@ -65,3 +65,10 @@ def test_odd_rows(odd_docs, scratch):
     assert got.count() == odd_docs.count()
     assert {r.size for r in got.where("doc_id in (4, 5, 13)").collect()} == {0}
     assert mix(odd_docs.limit(0), scratch + "/none").count() == 0
+
+
+def test_ids_stay_exact_beside_null_ids(spark, scratch):
+    first = 2**60 + 1
+    rows = [(first + i if i % 3 else None, "w " * (i % 9 + 1), "s") for i in range(300)]
+    got = [r.doc_id for r in mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), scratch).collect()]
+    assert sorted(x or 0 for x in got) == sorted(x or 0 for x, _, _ in rows)

@@ -1,8 +1,9 @@
 """Found neighbours against brute force."""
 
 import numpy as np
+import pytest
 
-from stratum.llm.neighbours import nearest, nearest_embeddings
+from stratum.llm.neighbours import build, nearest, nearest_embeddings, walk
 
 
 def _brute(ids, vectors, query, k=10):
@@ -35,3 +36,25 @@ def test_copies_ties_and_odd_vectors(spark, scratch):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {0: [*range(1, 11)], 20: [*range(10)], 40: [*range(10)], 41: [40, *range(9)]}
     assert nearest(rows.limit(0), rows.limit(0), scratch + "/none").count() == 0
+
+
+@pytest.mark.parametrize("groups", [10, 40, 400])
+def test_finds_neighbours_in_groups_far_apart(groups):
+    rng = np.random.default_rng(groups)
+    centres = rng.normal(0, 100, (groups, 24))
+    vectors = (centres[rng.integers(0, groups, 4000)] + rng.normal(0, 1, (4000, 24))).astype(np.float32)
+    links, entries = build(vectors)
+    queries = vectors[::20]
+    found, _ = walk(vectors, links, entries, queries, 64)
+    want = np.argsort(((queries[:, None] - vectors) ** 2).sum(2), 1)[:, :10]
+    recall = [len({*a[:10]} & {*b}) / 10 for a, b in zip(found, want)]
+    assert np.mean(recall) > 0.95 and min(recall) > 0
+
+
+def test_repeated_ids_and_large_values_lose_nothing(spark, scratch):
+    rows = [*[(1, [1.0, 0.0])] * 15, (2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.0]), (5, [1e25, 1.0]), (6, [2e25, 1.0]), (7, [4e25, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest(table, table.where("vec_id in (1, 7)"), scratch, k=3).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {1: [2, 3, 4], 7: [6, 5, 1]}

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.llm.simhash import fingerprint, near_duplicates, near_links
+from stratum.llm import simhash
 from stratum.llm.components import least_reachable
+from stratum.llm.simhash import fingerprint, near_duplicates, near_links
 
 
 def test_fingerprint_counts_bits_of_spark_hashes(spark):
@@ -54,3 +55,11 @@ def test_odd_rows(odd_docs, scratch):
     assert got[9].component_id == got[2].component_id == got[None].component_id == 1
     assert near_duplicates(odd_docs, scratch + "/again").count() == odd_docs.count()
     assert near_duplicates(odd_docs.limit(0), scratch + "/none").count() == 0
+
+
+def test_a_row_without_an_id_links_others(spark, scratch, monkeypatch):
+    """Made-up fingerprints: the first and the last differ in four bits, and in two from the one between them."""
+    marks = spark.createDataFrame([(5, 0), (None, 3), (9, 15), (7, 1 << 40 | 7 << 50), (None, -1)], "doc_id long, fp long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: marks)
+    got = sorted((r.fingerprint, r.component_id) for r in near_duplicates(marks, scratch).collect())
+    assert [c for _, c in got] == [5, 5, 5, 7, None]
