@@ -106,14 +106,6 @@ def rekey_date_dim(df: DataFrame, key: str = "DT_SID", date_col: str = "DT", old
     return df.select(*cols, F.col(key).alias(old_key))
 
 
-def row_count(df: DataFrame) -> int:
-    return df.count()
-
-
-def is_empty(df: DataFrame) -> bool:
-    return df.isEmpty()
-
-
 def distinct_keys(df: DataFrame, key: str, exclude: list | None = None) -> DataFrame:
     """Distinct non-NULL key values outside ``exclude``."""
     keys = df.select(key).filter(F.col(key).isNotNull())
@@ -138,10 +130,6 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None
     return latest_per_key(df, keys, list(order_by or []) + ties)
 
 
-def sort_rows(df: DataFrame, *cols: Column | str) -> DataFrame:
-    return df.orderBy(*cols)
-
-
 def top_rows(df: DataFrame, order_by: list[Column], n: int = 1) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (a top-k, planned without a full sort)."""
     return df.orderBy(*order_by).limit(n)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.session import run_dir
+from stratum.sources.published import read_published
 from stratum.sources.tables import read_named, table_path
 from stratum.streaming import weather as W
 
@@ -92,6 +93,14 @@ FROM bad WHERE j IS NULL OR len(fields) > 0
 """
 
 
+# Reference SQL (DuckDB) for the silences of weather stations.
+STATION_SILENCE_SQL = """
+SELECT partition_key AS station, enqueued_time AS silent_from, until AS silent_until
+FROM (SELECT *, lead(enqueued_time) OVER (PARTITION BY partition_key ORDER BY enqueued_time) AS until FROM weather_messages WHERE partition_key IS NOT NULL)
+WHERE until - enqueued_time > INTERVAL 15 MINUTE
+"""
+
+
 # Reference SQL (DuckDB) for the consumed topic: every stored message under the default topic.
 BROKER_TOPIC_CONSUME_SQL = """
 SELECT 'weather' AS topic, partition, sequence_number AS "offset", enqueued_time AS "timestamp", body AS value
@@ -152,6 +161,17 @@ def rejects(spark: SparkSession, root: str, out: str | None = None, max_files_pe
     return spark.read.parquet(f"{out}/rejects")
 
 
+def station_silence(spark: SparkSession, root: str, out: str | None = None, seconds: int = 900, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams all messages into a table of when stations were heard; returns the silences of more than ``seconds``.
+
+    With the same ``out`` a later run takes only new messages.
+    """
+    out = out or run_dir(spark, "weather_silence")
+    stream = W.read_table_stream(spark, table_path(root, MESSAGES), MESSAGES_SCHEMA, max_files_per_trigger)
+    W.run_to_end(W.watch_stations(stream, f"{out}/heard", f"{out}/_checkpoints/heard", seconds))
+    return W.silences(read_published(spark, f"{out}/heard"))
+
+
 def gold_window_averages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Runs the three layers as streams and returns the gold table."""
     return medallion_run(spark, root, out)

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stratum.operators.transforms import distinct_keys
 from stratum.session import conf
 
 DEFAULT_FORMAT = "parquet"
@@ -234,7 +235,7 @@ def copy_by_key(
     if exclude:
         rows = rows.filter(~rows[key].isin(list(exclude)))
     if table_exists(spark, dst):
-        present = read_table(spark, dst, fmt).select(key).filter(f"{key} IS NOT NULL").distinct()
+        present = distinct_keys(read_table(spark, dst, fmt), key)
         rows = rows.join(present, on=key, how="left_anti")
     write_append(rows.select(*source.columns), dst, fmt=fmt)
 

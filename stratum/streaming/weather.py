@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from stratum.functions.json import parse_json, unreadable_fields
 from stratum.session import conf
+from stratum.sources.published import publish_table, read_published
 
 # Payload of a weather message, in message order.
 PAYLOAD_SCHEMA = (
@@ -189,6 +190,42 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return writer.start(path)
 
 
+def presence(times: DataFrame, seconds: int) -> DataFrame:
+    """Stretches (``station``, ``first``, ``last``) in which no two neighbouring signs of life lie more than ``seconds`` apart.
+
+    ``times`` has such stretches, too; a single message is one whose ``first`` and ``last`` are equal. Stretches that
+    start in the same ``seconds`` belong together, so a busy station sends few rows to the task that joins them up.
+    """
+    allowed = F.lit(seconds * 1_000_000)
+    start, end = F.unix_micros("first"), F.unix_micros("last")
+    near = times.groupBy("station", F.floor(start / allowed).alias("slot")).agg(F.min(start).alias("first"), F.max(end).alias("last"))
+    order = Window.partitionBy("station").orderBy("first", "last")
+    parted = F.col("first") - F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) > allowed
+    return (near.withColumn("parted", F.coalesce(parted, F.lit(False)).cast("int")).withColumn("stretch", F.sum("parted").over(order))
+            .groupBy("station", "stretch").agg(F.timestamp_micros(F.min("first")).alias("first"), F.timestamp_micros(F.max("last")).alias("last"))
+            .drop("stretch"))
+
+
+def silences(stretches: DataFrame) -> DataFrame:
+    """The times between the stretches of each station: ``station, silent_from, silent_until``."""
+    following = F.lead("first").over(Window.partitionBy("station").orderBy("first"))
+    return stretches.select("station", F.col("last").alias("silent_from"), following.alias("silent_until")).where("silent_until is not null")
+
+
+def watch_stations(messages: DataFrame, table: str, checkpoint: str, seconds: int = 900) -> StreamingQuery:
+    """Keeps the published table of stretches at ``table`` up to date with a stream of messages.
+
+    Stretches join up in any order, and a message seen again changes none. So late messages are taken however
+    late they come, and a batch repeated after a restart does no harm.
+    """
+    def take(batch: DataFrame, _: int) -> None:
+        new = batch.where("partition_key is not null").select(F.col("partition_key").alias("station"), F.col("enqueued_time").alias("first"), F.col("enqueued_time").alias("last"))
+        known = read_published(batch.sparkSession, table)
+        publish_table(presence(new if known is None else known.unionByName(new), seconds), table)
+
+    return messages.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def start_gold(spark: SparkSession, silver_path: str, path: str, checkpoint: str, **options) -> StreamingQuery:
     """Starts the window averages with a state store for each of few partitions.
 

@@ -36,6 +36,11 @@ CASES = {
     "history_integrity_report": (J.history_integrity_report, J.HISTORY_INTEGRITY_REPORT_SQL),
     "po_backlog_history": (R.po_backlog_history, R.ORDER_BACKLOG_SQL),
     "weekly_sales_margin": (R.weekly_sales_margin, R.WEEKLY_SALES_MARGIN_SQL),
+    "weather_station_silence": (W.station_silence, W.STATION_SILENCE_SQL),
+    "stock_cover_report": (R.stock_cover_report, R.STOCK_COVER_SQL),
+    "vendor_delivery_scorecard": (R.vendor_delivery_scorecard, R.VENDOR_DELIVERY_SQL),
+    "global_sales_report": (R.global_sales_report, R.GLOBAL_SALES_SQL),
+    "warehouse_reference_check": (R.warehouse_reference_check, R.REFERENCE_CHECK_SQL),
     "weather_rejects": (W.rejects, W.REJECTS_SQL),
     "raw_keyed_merge": (H.raw_keyed_merge, H.RAW_KEYED_MERGE_SQL),
     "merge_change_counts": (H.merge_change_counts, H.MERGE_CHANGE_COUNTS_SQL),

@@ -15,12 +15,10 @@ def test_codes_keys_and_counts(rows):
     assert T.filter_codes(rows, "code", ["A"]).count() == 2
     assert T.filter_codes(rows, "code", ["A"], negate=True).count() == 1
     assert {r.k for r in T.distinct_keys(rows, "k", exclude=[3]).collect()} == {1, 2}
-    assert T.row_count(rows) == 4 and not T.is_empty(rows) and T.is_empty(rows.limit(0))
 
 
 def test_top_rows_sort_and_latest_per_key(rows):
     assert [r.v for r in T.top_rows(rows, [F.col("v").desc_nulls_last()], 2).collect()] == [20, 10]
-    assert [r.k for r in T.sort_rows(rows, F.col("k").desc()).collect()][0] == 3
     latest = {r.k: r.code for r in T.latest_per_key(rows, ["k"], [F.col("v").desc_nulls_last()]).collect()}
     assert latest == {1: "B", 2: "A", 3: None}
     once = T.dedupe_by_key(rows.unionByName(rows), ["k"])
