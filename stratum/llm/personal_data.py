@@ -212,22 +212,26 @@ def learn(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROW
                 for i, j, kind in links(nodes):
                     if nodes[i][2] >= 0 and nodes[j][2] >= 0:
                         pairs[kind, nodes[i][2], nodes[j][2]] += 1
-            rows = np.array(x, float).reshape(-1, SHAPES)
-            yield pa.RecordBatch.from_arrays([pa.array([a]) for a in (rows.tobytes(), np.array(y, float).tobytes(), pairs.tobytes())], ["x", "y", "pairs"])
+            shapes, counts = np.unique(np.column_stack([np.array(x, float).reshape(-1, SHAPES), y]), axis=0, return_counts=True)
+            cells = np.flatnonzero(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array([*map(bytes, shapes), *[None] * len(cells)], pa.binary()), pa.array([None] * len(shapes) + cells.tolist(), pa.int32()),
+                                              pa.array([*counts.tolist(), *pairs.ravel()[cells].tolist()], pa.float64())], ["shape", "cell", "n"])
 
     rows = docs.select(text_col).where(F.col(text_col).rlike("[0-9@]"))
     chosen = rows.select(F.xxhash64(text_col).alias("h")).distinct().orderBy("h").limit(sample_rows)
-    found = rows.join(F.broadcast(chosen), F.xxhash64(text_col) == F.col("h"), "left_semi").dropDuplicates([text_col]).mapInArrow(run, "x binary, y binary, pairs binary").toArrow()
-    x, y, pairs = (np.frombuffer(b"".join(found[c].to_pylist()), float) for c in ("x", "y", "pairs"))
-    x, y = x.reshape(-1, SHAPES), y.astype(int)
-    order = np.lexsort((*x.T, y))
-    shapes, counts = np.unique(np.column_stack([x, y])[order], axis=0, return_counts=True) if len(y) else (np.zeros((0, SHAPES + 1)), np.zeros(0))
+    found = rows.join(F.broadcast(chosen), F.xxhash64(text_col) == F.col("h"), "left_semi").dropDuplicates([text_col]).mapInArrow(run, "shape binary, cell int, n double")
+    # A token's shape is a few yes-or-no answers, so however long the texts are, a few thousand counts come back.
+    found = found.groupBy("shape", "cell").agg(F.sum("n").alias("n")).orderBy("shape", "cell").toArrow()
+    shape, cell, n = found["shape"].to_pylist(), found["cell"].to_pylist(), found["n"].to_numpy()
+    shapes, counts = np.frombuffer(b"".join(x for x in shape if x is not None)).reshape(-1, SHAPES + 1), n[[x is not None for x in shape]]
+    pairs = np.zeros(50)
+    pairs[[x for x in cell if x is not None]] = n[[x is not None for x in cell]]
     weights, share = np.zeros((SHAPES, 5)), counts / max(1, counts.sum())
     for _ in range(500):
         chance = beliefs(shapes[:, :SHAPES] @ weights, np.zeros((0, 3), int), np.zeros((0, 5, 5)))
         weights += 2 * shapes[:, :SHAPES].T @ (share[:, None] * (np.eye(5)[shapes[:, SHAPES].astype(int)] - chance)) - 1e-4 * weights
     # Before any count, tokens that share a key are taken to share their label a thousand times more often than not.
-    both = pairs.reshape(-1, 2, 5, 5).sum(0) + np.stack([np.ones((5, 5)), 0.02 + 20 * np.eye(5)])
+    both = pairs.reshape(2, 5, 5) + np.stack([np.ones((5, 5)), 0.02 + 20 * np.eye(5)])
     both = both + both.transpose(0, 2, 1)
     ends = both.sum(2) / both.sum((1, 2))[:, None]
     return weights, np.log(both / both.sum((1, 2))[:, None, None] / (ends[:, :, None] * ends[:, None]))

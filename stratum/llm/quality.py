@@ -18,6 +18,8 @@ from stratum.llm.common import documents, slices, texts
 PASSAGE_WORDS = 128
 FEATURES = 260
 SAMPLE_ROWS = 6000
+#: Of a longer text in the sample, so many passages are learned from, at equal distances.
+SAMPLE_PASSAGES = 64
 THRESHOLD = 0.3
 
 Model = dict[str, np.ndarray]
@@ -99,9 +101,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([passages(x).astype(np.float16).tobytes() for x in texts(batch.column(2))])], ["id", "y", "x"])
+            found = [passages(x).astype(np.float16) for x in texts(batch.column(2))]
+            found = [x if len(x) <= SAMPLE_PASSAGES else x[np.linspace(0, len(x) - 1, SAMPLE_PASSAGES).astype(int)] for x in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([x.tobytes() for x in found])], ["id", "y", "x"])
 
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+            .groupBy("id", "y").agg(F.min("text").alias("text"))
             .select(F.col("id").cast("string"), F.col("y").cast("double"), "text").mapInArrow(encode, "id string, y double, x binary").toArrow().sort_by("id"))
     y = rows["y"].to_numpy().astype(np.float32)
     if len(set(y)) < 2:
