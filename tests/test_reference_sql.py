@@ -4,6 +4,7 @@ import pytest
 
 from oracle import compare, duck_connection
 from stratum.plans import control_jobs as C
+from stratum.plans import dimension_jobs as D
 from stratum.plans import history_jobs as H
 from stratum.plans import load_jobs as L
 from stratum.plans import reports as R
@@ -13,7 +14,8 @@ from stratum.plans import warehouse_jobs as J
 from stratum.plans import weather_jobs as W
 
 TABLES = ["transactions", "cities", "weather_messages", "po_header", "po_detail", "item_stock",
-          "stock_distribution", "invoice_lines", "weekly_item_history", "divisions", "calendar_days", "load_control"]
+          "stock_distribution", "invoice_lines", "weekly_item_history", "divisions", "calendar_days", "load_control",
+          "vendor_extract"]
 
 CASES = {
     "window_averages_batch": (W.window_averages_batch, W.WINDOW_AVERAGES_BATCH_SQL),
@@ -37,6 +39,8 @@ CASES = {
     "po_backlog_history": (R.po_backlog_history, R.ORDER_BACKLOG_SQL),
     "weekly_sales_margin": (R.weekly_sales_margin, R.WEEKLY_SALES_MARGIN_SQL),
     "weather_station_silence": (W.station_silence, W.STATION_SILENCE_SQL),
+    "weekly_snapshot_upsert": (D.weekly_snapshot_upsert, D.WEEKLY_SNAPSHOT_SQL),
+    "typed_extract": (D.typed_extract, D.VENDOR_EXTRACT_SQL),
     "stock_cover_report": (R.stock_cover_report, R.STOCK_COVER_SQL),
     "vendor_delivery_scorecard": (R.vendor_delivery_scorecard, R.VENDOR_DELIVERY_SQL),
     "global_sales_report": (R.global_sales_report, R.GLOBAL_SALES_SQL),
