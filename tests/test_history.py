@@ -72,3 +72,15 @@ def test_rejects_resume_without_loss_or_repeats(spark, small, scratch):
     messages.where(~half).write.mode("append").parquet(f"{root}/weather_messages.parquet")
     parts = weather_jobs.rejects(spark, root, f"{scratch}/parts")
     assert whole.count() > 0 and whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
+
+
+def test_silences_do_not_depend_on_order_or_batches(spark, small, scratch):
+    whole = weather_jobs.station_silence(spark, small, f"{scratch}/whole")
+    messages, root = spark.read.parquet(f"{small}/weather_messages.parquet"), f"{scratch}/in"
+    late = F.xxhash64("sequence_number") % 3 == 0
+    messages.where(~late).repartition(3).write.parquet(f"{root}/weather_messages.parquet")
+    early = weather_jobs.station_silence(spark, root, f"{scratch}/parts", max_files_per_trigger=1)
+    assert not early.exceptAll(whole).isEmpty()
+    messages.where(late).write.mode("append").parquet(f"{root}/weather_messages.parquet")
+    parts = weather_jobs.station_silence(spark, root, f"{scratch}/parts")
+    assert whole.count() > 0 and whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
