@@ -91,7 +91,10 @@ def enable_adaptive_skew(spark: SparkSession, advisory_bytes: int = DEFAULT_ADVI
 
 
 def adaptive_join(fact: DataFrame, dim: DataFrame, key: str, advisory_bytes: int = DEFAULT_ADVISORY_BYTES) -> DataFrame:
-    """The shuffle join with skewed partitions split at run time."""
+    """The shuffle join with skewed partitions split at run time.
+
+    The session keeps the settings for this, as the join runs only when its result is used.
+    """
     enable_adaptive_skew(fact.sparkSession, advisory_bytes)
     return plain_join(fact, dim, key, strategy="merge")
 

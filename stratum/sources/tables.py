@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stratum.operators.transforms import distinct_keys
-from stratum.session import conf
 
 DEFAULT_FORMAT = "parquet"
 
@@ -177,18 +176,6 @@ def ensure_table(spark: SparkSession, ref: str, schema: StructType, fmt: str = D
     return True
 
 
-def bootstrap_target(spark: SparkSession, src: str, dst: str, fmt: str = DEFAULT_FORMAT) -> list[str]:
-    """First load of a target: copies the source, keeping its partition columns.
-
-    The values in the names of partition folders are copied as text, zeros in front included.
-    """
-    cols = stored_partition_columns(spark, src)
-    with conf(spark, spark__sql__sources__partitionColumnTypeInference__enabled=False):
-        source = read_table(spark, src, fmt)
-    write_overwrite(source, dst, partition_by=cols or None, fmt=fmt)
-    return cols
-
-
 def repartition_table(
     spark: SparkSession, src: str, dst: str, wanted: list[str], fmt: str = DEFAULT_FORMAT
 ) -> str:

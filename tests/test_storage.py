@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from oracle import spark_rows
 from stratum.sources import tables as S
 from stratum.sources.extract import ExtractError, extract_source
+from stratum.sources.published import bootstrap_target, current_location
 
 
 def test_overwrite_refuses_its_own_input(spark, scratch):
@@ -43,8 +44,8 @@ def test_copy_table_renames_and_bootstrap_keeps_layout(spark, small, scratch):
     assert out.columns[1] == "DIV_CODE" and out.count() == S.read_named(spark, small, "divisions").count()
     part = os.path.join(scratch, "part")
     spark.read.parquet(S.table_path(small, "divisions")).write.partitionBy("IS_CURRENT").parquet(part)
-    assert S.bootstrap_target(spark, part, os.path.join(scratch, "copy")) == ["IS_CURRENT"]
-    assert S.stored_partition_columns(spark, os.path.join(scratch, "copy")) == ["IS_CURRENT"]
+    bootstrap_target(spark, part, os.path.join(scratch, "copy"))
+    assert S.stored_partition_columns(spark, current_location(spark, os.path.join(scratch, "copy"))) == ["IS_CURRENT"]
 
 
 def test_legacy_dates_round_trip(spark, small, scratch):
@@ -106,5 +107,5 @@ def test_text_partitions_keep_zeros_in_front(spark, small):
 def test_bootstrap_keeps_zeros_in_partition_folders(spark, scratch):
     source, target = os.path.join(scratch, "from"), os.path.join(scratch, "to")
     spark.createDataFrame([("007", 1), ("7", 2)], "code string, n int").write.partitionBy("code").parquet(source)
-    S.bootstrap_target(spark, source, target)
-    assert {d for d in os.listdir(target) if "=" in d} == {"code=007", "code=7"}
+    bootstrap_target(spark, source, target)
+    assert {d for d in os.listdir(current_location(spark, target)) if "=" in d} == {"code=007", "code=7"}
