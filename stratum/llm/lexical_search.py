@@ -26,6 +26,8 @@ from stratum.session import run_dir
 #: ASCII letters in lower case, digits and all bytes above 0x7F make terms; other bytes part them.
 TERM_BYTES = bytes(x if x > 0x7F or chr(x).isalnum() else 0x20 for x in range(256)).lower()
 BLOCK_DOCS, BLOCK_TERMS = 4096, 1 << 20
+#: A block takes several megabytes and a reader holds a whole row group, so each block is a group of its own.
+STORED = {"compression": "zstd", "parquet.block.row.count.limit": "1"}
 POSTINGS = "ids array<long>, lengths binary, terms binary, held binary, docs binary, times binary, documents long, words long"
 HITS = "item long, item_id long, doc_id long, score long"
 
@@ -110,7 +112,7 @@ def build_index(docs: DataFrame, folder: str, frequent: int = 64, depth: int = 1
 
     Null texts hold no terms. Ids may be null or repeat; every row counts as a document. Other columns play no part.
     """
-    posted = saved(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_postings, POSTINGS), f"{folder}/postings", compression="zstd")
+    posted = saved(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_postings, POSTINGS), f"{folder}/postings", **STORED)
     n, words = posted.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     chosen = {bytes(r.term) for r in _held(posted, share=0.05).orderBy(F.desc("held"), "term").limit(frequent).collect()}
     weights = {bytes(r.term): weight(n, r.held) for r in _held(posted, chosen).collect()}
@@ -130,7 +132,7 @@ def build_index(docs: DataFrame, folder: str, frequent: int = 64, depth: int = 1
                 joint[:k, k] = joint[k, :k] = -np.sort(-np.partition(both, -depth)[:, -depth:])
             yield batch.append_column("joint", pa.array([joint.tobytes()], pa.binary()))
 
-    return Index(saved(posted.mapInArrow(pair, f"{POSTINGS}, joint binary"), f"{folder}/index", compression="zstd"), n, words, chosen, depth)
+    return Index(saved(posted.mapInArrow(pair, f"{POSTINGS}, joint binary"), f"{folder}/index", **STORED), n, words, chosen, depth)
 
 
 def bounds(most: list[int], places: list[int | None], joint: np.ndarray) -> list[int]:

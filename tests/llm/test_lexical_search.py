@@ -4,9 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyarrow.parquet import ParquetFile
+from pyspark.sql import functions as F
 
 from stratum.llm import lexical_search
 from stratum.llm.lexical_search import bounds, build_index, search, terms_of
@@ -72,3 +75,13 @@ def test_no_documents_or_items(spark, odd_docs, scratch):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert not _found(build_index(odd_docs.limit(0), f"{scratch}/a"), items)
     assert not _found(build_index(odd_docs, f"{scratch}/b"), items.limit(0))
+
+
+def test_readers_hold_one_block_at_a_time(spark, scratch):
+    words = F.expr("concat_ws(' ', transform(sequence(1, 250), i -> hex(xxhash64(id, i))))")
+    docs = spark.range(0, 9000, 1, 1).select(F.col("id").alias("doc_id"), words.alias("text"))
+    build_index(docs, scratch)
+    for table in ("postings", "index"):
+        files = [ParquetFile(p).metadata for p in Path(scratch, table).glob("*.parquet")]
+        assert sum(m.num_rows for m in files) == 3
+        assert all(m.row_group(k).num_rows == 1 for m in files for k in range(m.num_row_groups))
