@@ -2,8 +2,8 @@
 
 ``invoice_lines`` holds one row per line per batch that sent it, stamped with
 the batch in ``LAST_LOADED_TS``. The batch-by-batch jobs apply each batch in
-stamp order as an incremental load, write the table after every batch (each
-step to its own location, so no step reads what it overwrites and lineage
+stamp order as an incremental load, write what it changed after every batch
+(each step to its own location, so no step reads what it overwrites and lineage
 stays one batch long), and append one audit-log entry per batch after the
 write. The one-pass jobs derive the same results with a single shuffle on the
 key, for backfills.
@@ -20,32 +20,56 @@ from stratum.functions.dates import wall_clock
 from stratum.operators import merge as M
 from stratum.operators.audit import LOG_SCHEMA, as_log_entries, ensure_table
 from stratum.operators.control import incremental_slice
+from stratum.operators.transforms import latest_per_key
 from stratum.plans.warehouse_jobs import INVOICE_KEYS, INVOICE_VALUES, rekey_invoice_dates
 from stratum.session import run_dir
 from stratum.sources.tables import read_named, table_exists, write_append, write_overwrite
 
 STAMP = "LAST_LOADED_TS"
-HISTORY_PART = ["_step"]
+# The keys of a batch are sent to every executor up to this number, so that the stored history is not shuffled for each batch.
+MOST_BROADCAST_KEYS = 1 << 20
+# Every so many steps, all current versions are written again, so that a batch has few folders to read.
+STEPS_PER_COPY = 32
 
 
-def _stored_history(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Reads step-partitioned history back with the history's column order and types."""
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields], "_step")
+def _stored_history(spark: SparkSession, path: str, steps: range, like: DataFrame, keys: list[str],
+                    touched: DataFrame | None = None) -> DataFrame:
+    """The versions written by ``steps``, as the last of these left them, with the columns of ``like``; just the keys in ``touched``, if given.
 
+    A version that a later step closed is stored open and closed; the closed one holds.
+    """
+    if not steps:
+        return like
+    rows = spark.read.schema(like.schema).parquet(*[f"{path}/_step={k}" for k in steps])
+    if touched is not None:
+        rows = rows.join(touched, keys, "left_semi")
+    return latest_per_key(rows, [*keys, M.START], [F.col(M.CURRENT)]).select(*like.columns)
 
-def _current_of_step(spark: SparkSession, path: str, step: int, like: DataFrame) -> DataFrame:
-    """The current versions written by one step: a single partition folder, nothing else listed."""
-    folder = f"{path}/_step={step}"
-    if not table_exists(spark, folder):
-        return like.limit(0)
-    part = spark.read.option("basePath", path).parquet(folder).filter(F.col("IS_CURRENT"))
-    return part.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
+def _apply_batch(spark: SparkSession, path: str, step: int, batch: DataFrame, like: DataFrame, keys: list[str],
+                 values: list[str], stamp: datetime) -> dict:
+    """Merges one batch into the stored history and returns its counts.
 
-def _write_step(df: DataFrame, path: str, step: int) -> None:
-    """Writes one step's partition folder; a step written before (and not logged) is replaced."""
-    write_overwrite(df, f"{path}/_step={step}")
+    Its step folder takes the versions it opened or closed, and now and then all other current ones; a folder
+    written before (and not logged) is replaced.
+    """
+    batch = batch.persist()
+    whole = step > 0 and step % STEPS_PER_COPY == 0
+    touched = None if whole else batch.select(*keys)
+    if touched is not None and batch.count() <= MOST_BROADCAST_KEYS:
+        touched = F.broadcast(touched)
+    since = max(0, step - 1) // STEPS_PER_COPY * STEPS_PER_COPY
+    current = _stored_history(spark, path, range(since, step), like, keys, touched)
+    current = current.filter(F.col(M.CURRENT)).persist()
+    try:
+        result = M.scd2_merge(current, batch, keys, values, stamp)
+        at = wall_clock(stamp)
+        changed = (F.col(M.START) == at) | F.coalesce(F.col(M.END) == at, F.lit(False))
+        write_overwrite(result.table if whole else result.table.filter(changed), f"{path}/_step={step}")
+        return result.counts()
+    finally:
+        current.unpersist()
+        batch.unpersist()
 
 
 def logged_batches(spark: SparkSession, log_path: str, stamps: list) -> int:
@@ -110,10 +134,9 @@ def replay_history(spark: SparkSession, landed: DataFrame, keys: list[str], valu
                    table: str = "invoice_lines", schema: str = "edw_core", source: str = "SQL") -> DataFrame:
     """Type-2 history after applying every landed batch in order, written after each batch.
 
-    History is stored partitioned by step: closed versions are written once, in
-    the step that closed them, and each batch reads just the previous step's
-    current versions, so a batch costs the size of the current state, not of all
-    history. The log entry of a batch is appended after its history is written;
+    History is stored by step: each batch adds the versions it opened and those it
+    closed, and reads just the versions of its own keys, so most batches write and
+    shuffle no more than their own size. The log entry of a batch is appended after its history is written;
     rerun on the same ``out`` after a failure, the replay resumes after the last
     logged batch, rewriting any step that was written but not logged.
     """
@@ -123,23 +146,13 @@ def replay_history(spark: SparkSession, landed: DataFrame, keys: list[str], valu
     done = logged_batches(spark, log_path, stamps)
     ensure_table(spark, log_path, LOG_SCHEMA)
     history = M.empty_history(landed, keys, values)
-    cols = history.columns
-    last = done - 1
-    if done:
-        history = _current_of_step(spark, hist_path, last, history)
     for i, b in enumerate(stamps):
         if i < done:
             continue
-        result = M.scd2_merge(history, landed.filter(F.col(STAMP) == wall_clock(b)), keys, values, b)
-        _write_step(result.table, hist_path, i)
-        _log_entry(spark, log_path, source, schema, table, b, result.counts())
-        last = i
-        history = _current_of_step(spark, hist_path, i, history)
+        counts = _apply_batch(spark, hist_path, i, landed.filter(F.col(STAMP) == wall_clock(b)), history, keys, values, b)
+        _log_entry(spark, log_path, source, schema, table, b, counts)
     write_overwrite(M.clean_batch(landed, keys, values, STAMP).quarantined, f"{out}/quarantine")
-    if last < 0:
-        return history
-    stored = _stored_history(spark, hist_path, history)
-    return stored.filter(~F.col("IS_CURRENT") | (F.col("_step") == last)).select(*cols)
+    return _stored_history(spark, hist_path, range(len(stamps)), history, keys)
 
 
 def _invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -205,25 +218,15 @@ def load_invoices_curated(spark: SparkSession, invoices: DataFrame, calendar: Da
     done = logged_batches(spark, log_path, stamps)
     ensure_table(spark, log_path, LOG_SCHEMA)
     history = M.empty_history(invoices, INVOICE_KEYS, INVOICE_VALUES)
-    cols = history.columns
-    last = done - 1
-    if done:
-        history = _current_of_step(spark, hist_path, last, history)
     for i, b in enumerate(stamps):
         if i < done:
             continue
         batch = rekey_invoice_dates(incremental_slice(invoices, "Incremental", b), calendar)
-        result = M.scd2_merge(history, batch, INVOICE_KEYS, INVOICE_VALUES, b)
-        _write_step(result.table, hist_path, i)
-        _log_entry(spark, log_path, "SQL", "edw_core", "invoice_lines", b, result.counts())
-        last = i
-        history = _current_of_step(spark, hist_path, i, history)
+        counts = _apply_batch(spark, hist_path, i, batch, history, INVOICE_KEYS, INVOICE_VALUES, b)
+        _log_entry(spark, log_path, "SQL", "edw_core", "invoice_lines", b, counts)
     rekeyed = rekey_invoice_dates(invoices, calendar)
     write_overwrite(M.clean_batch(rekeyed, INVOICE_KEYS, INVOICE_VALUES, STAMP).quarantined, f"{out}/quarantine")
-    if last < 0:
-        return history
-    stored = _stored_history(spark, hist_path, history)
-    return stored.filter(~F.col("IS_CURRENT") | (F.col("_step") == last)).select(*cols)
+    return _stored_history(spark, hist_path, range(len(stamps)), history, INVOICE_KEYS)
 
 
 def _load_invoices_one_pass(spark: SparkSession, invoices: DataFrame, calendar: DataFrame, out: str) -> DataFrame:

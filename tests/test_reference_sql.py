@@ -123,3 +123,29 @@ def test_replay_resumes_after_a_stop(spark, small, scratch):
     assert spark_rows(resumed) == spark_rows(M.history_from_batches(landed, J.INVOICE_KEYS, J.INVOICE_VALUES))
     log = spark.read.parquet(f"{scratch}/curated_log")
     assert log.count() == 6 and log.select("last_loaded_ts").distinct().count() == 6
+
+
+def test_replay_writes_each_version_when_it_opens_and_when_it_closes(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from stratum.sources.tables import read_named
+
+    inv = read_named(spark, small, "invoice_lines")
+    landed = inv.filter(F.col("LAST_LOADED_TS").isin(H.batch_stamps(inv)[:5]))
+    history = H.replay_history(spark, landed, J.INVOICE_KEYS, J.INVOICE_VALUES, scratch)
+    closed = history.filter("not IS_CURRENT").count()
+    assert spark.read.parquet(f"{scratch}/history").count() == history.count() + closed
+
+
+def test_replay_goes_on_from_a_copy_of_the_current_versions(spark, small, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from oracle import spark_rows
+    from stratum.operators import merge as M
+    from stratum.sources.tables import read_named
+
+    monkeypatch.setattr(H, "STEPS_PER_COPY", 2)
+    inv = read_named(spark, small, "invoice_lines")
+    landed = inv.filter(F.col("LAST_LOADED_TS").isin(H.batch_stamps(inv)[:6]))
+    replayed = H.replay_history(spark, landed, J.INVOICE_KEYS, J.INVOICE_VALUES, scratch)
+    assert spark_rows(replayed) == spark_rows(M.history_from_batches(landed, J.INVOICE_KEYS, J.INVOICE_VALUES))
