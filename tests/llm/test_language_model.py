@@ -1,6 +1,7 @@
 """Base scores against plain counts; the mixed model against held-out texts and as a probability."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,18 @@ def test_known_phrases_score_above_the_same_words_in_another_order(spark, scratc
     assert got[1] > got[2] + 10
 
 
+def test_a_word_is_foreseen_from_the_word_before(spark, scratch):
+    """Made-up words, all equally frequent: each first word always has the same follower, but pairs come in random order, so that no longer passage repeats."""
+    pick = random.Random(4)
+
+    def text(shift):
+        return " ".join(f"a{i} b{(i + shift) % 150}" for i in pick.sample(range(150), 150))
+
+    docs = spark.createDataFrame([*((10 * i, text(0)) for i in range(1, 41)), (1, text(0)), (2, text(1))], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(docs, scratch, lambda i: i < 10).collect()}
+    assert got[1] > got[2] + 10
+
+
 def test_guesses_come_from_a_known_text_and_from_the_text_itself():
     """The known text is 0 1 2 7; after 0 1 it foresees 2, and the text's own 0 1 3 counts more once it was seen."""
     counts = np.array([5, 5, 5, 5])
