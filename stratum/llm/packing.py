@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ class WordTokens(dict):
 
     The vocabulary never joins characters across white space, nor letters with punctuation, and
     ignores case. So a text's ids are its words' ids in a row, and a word's are those of
-    its stem and of the punctuation after it; only new stems need the tokenizer.
+    its stem and of the punctuation after it; only new stems need the tokenizer. Stems of plain letters,
+    which it neither changes nor splits, go straight to its merges.
     """
 
     def __init__(self, path: str, most: int = 600_000):
@@ -40,6 +42,7 @@ class WordTokens(dict):
 
         super().__init__()
         self.model, self.most, self.stems = Tokenizer.from_file(path), most, {b"": b""}
+        self.merges = self.model.model
 
     def learn(self, words: set[bytes]) -> None:
         """Adds the ids of ``words`` that are missing; new stems are tokenised as one text."""
@@ -64,6 +67,11 @@ class WordTokens(dict):
         return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
 
     def _tokenise(self, parts: set[bytes]) -> None:
+        tokenize, stems = self.merges.tokenize, self.stems
+        for part in parts:
+            if part.isalpha() and part.islower():
+                stems[part] = b"".join([x.id.to_bytes(4, "little") for x in tokenize(part.decode())])
+        parts = {x for x in parts if x not in stems}
         if not parts:
             return
         text = [x.decode("utf-8", "replace") for x in parts]
@@ -78,6 +86,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The words that this process has learned so far; later tasks go on with them."""
+    return WordTokens(path)
+
+
 def pack(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[list[tuple[int, int, int]]]:
     """Sequences of pieces (document, start, length) that hold each of ``lengths`` tokens once.
 
@@ -134,7 +148,7 @@ def pack_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
                                           ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "step"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, group = WordTokens(tokenizer), TaskContext.get().partitionId() << 40
+        known, group = word_tokens(tokenizer), TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
         for batch in slices(batches):
             words = [x.split() for x in texts(batch.column(1))]

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from stratum.llm.packing import TIERS, WordTokens, pack, pack_tokens
+from stratum.llm.packing import TIERS, WordTokens, pack, pack_tokens, word_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -56,3 +56,13 @@ def test_word_ids_equal_those_of_the_whole_text():
         words = text.encode().split()
         known.learn(set(words))
         assert known.encode(words) == np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_words_learned_by_one_task_serve_the_next():
+    """Plain words skip the tokenizer's own splitting and still get its ids, also those of many letters."""
+    assert word_tokens(PATH) is word_tokens(PATH)
+    known, model = WordTokens(PATH), Tokenizer.from_file(PATH)
+    words = [b"the", b"Unbelievable", b"qzxvkj" * 40, b"s", b"LL", b"re", b"caf\xc3\xa9"]
+    known.learn(set(words))
+    for word in words:
+        assert known[word] == np.array(model.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
