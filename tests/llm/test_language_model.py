@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,33 @@ def test_references_share_pairs_and_are_never_the_text_itself(spark, scratch):
     assert found == {1: 2, 2: 1, 3: 1}
 
 
+def test_texts_are_read_to_count_and_to_number_their_words_and_not_again(spark, small, scratch, monkeypatch):
+    plans, saved = [], lm.saved
+
+    def spy(df, path, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, path, **options)
+
+    monkeypatch.setattr(lm, "saved", spy)
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").where("doc_id < 100")
+    plans.append(lm.score_texts(docs, scratch, lambda i: i % 5 == 1)._jdf.queryExecution().executedPlan().toString())
+    assert sum(plan.count("text:string") for plan in plans) == 2
+
+
+def test_numbers_stand_for_the_same_words_in_every_text(spark):
+    """Made-up texts, of which "a" and the end are frequent; one place in the row is null, as for a text without a source."""
+    own = [b"a x A", b"", b"y a z x x"]
+    hashes = lm._word_hashes([b"a", lm.END, b"x", b"y", b"z"])
+    head = lm.Head(spark.createDataFrame([(int(hashes[0]), 9), (int(hashes[1]), 5)], "word long, n long"), 10)
+    tokens, rare, _ = lm.numbered(own, head)
+    again = lm.numbered(own[::-1], head)
+    assert tokens.to_pylist() == again[0].to_pylist()[::-1] and rare.to_pylist() == again[1].to_pylist()[::-1]
+    numbers, sizes, words, first = lm.numbers_of(tokens.take(pa.array([0, 1, None, 2])), rare.take(pa.array([0, 1, None, 2])), 2)
+    want = [*lm._word_hashes([b"a", b"x", b"a", lm.END, lm.END]), *lm._word_hashes([b"y", b"a", b"z", b"x", b"x", lm.END])]
+    assert np.append(head.words, words)[numbers].tolist() == [int(w) for w in want]
+    assert sizes.tolist() == [4, 1, 0, 6] and first.tolist() == [0, 1, 1, 1]
+
+
 def test_odd_rows(odd_docs, scratch):
     assert lm.score_texts(odd_docs, scratch, lambda i: i % 2 == 0).count() == odd_docs.count()
     assert lm.score_texts(odd_docs.limit(0), scratch + "/none", lambda i: F.lit(False)).count() == 0
